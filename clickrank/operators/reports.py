@@ -72,6 +72,11 @@ def area_order():
 
 
 def area_top_n(events: DataFrame, n: int = 3, as_written: bool = False, with_ties: bool = False) -> DataFrame:
-    """Each area's ``n`` most viewed products, ties broken by product id as text, nulls last."""
+    """Each area's ``n`` most viewed products, ties broken by product id as text, nulls last.
+
+    ``with_ties=True`` ranks by views only (1 + products with strictly more
+    views) and keeps every product ranked ``n`` or better.
+    """
     counts = area_view_counts(events, as_written)
-    return top_n_per_group(counts, "area", area_order(), n, with_ties=with_ties).select(*AREA_COLUMNS)
+    order = [F.desc("view_count")] if with_ties else area_order()
+    return top_n_per_group(counts, "area", order, n, with_ties=with_ties).select(*AREA_COLUMNS)

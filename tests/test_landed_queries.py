@@ -1,0 +1,23 @@
+"""Each landed-log query against its DuckDB reference SQL at the small scale."""
+
+from __future__ import annotations
+
+import pathlib
+
+import pytest
+
+from clickrank.plans import landed
+from tests.conftest import duck, duck_rows, spark_rows
+
+SQL_DIR = pathlib.Path(landed.__file__).parent / "sql"
+NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if hasattr(landed, p.stem))
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql(spark, sf_dir, name):
+    df = getattr(landed, name)(spark, sf_dir)
+    sql = (SQL_DIR / f"{name}.sql").read_text()
+    got = spark_rows(df)
+    want = duck_rows(duck(sf_dir), sql, df.columns)
+    assert len(got) == len(want)
+    assert got == want
