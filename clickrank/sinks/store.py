@@ -73,7 +73,7 @@ def _version() -> str:
     return f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
-def publish_table(cells: DataFrame, store: str, table: str) -> str:
+def publish_table(cells: DataFrame, store: str, table: str, columns=CELL_COLUMNS) -> str:
     """Replace ``table`` in ``store`` with ``cells``; returns the new version name.
 
     The new version becomes visible only after its data has been written.
@@ -81,7 +81,7 @@ def publish_table(cells: DataFrame, store: str, table: str) -> str:
     spark = cells.sparkSession
     version = _version()
     base = f"{store.rstrip('/')}/{table}"
-    cells.select(*CELL_COLUMNS).write.mode("errorifexists").parquet(f"{base}/{version}")
+    cells.select(*columns).write.mode("errorifexists").parquet(f"{base}/{version}")
     (spark.createDataFrame([(version,)], "version string")
      .withColumn("committed_at", F.current_timestamp())
      .coalesce(1).write.mode("append").parquet(f"{base}/_commits"))

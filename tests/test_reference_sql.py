@@ -1,4 +1,4 @@
-"""Each landed-log query against its DuckDB reference SQL at the small scale."""
+"""Each query that has reference SQL against DuckDB at the small scale."""
 
 from __future__ import annotations
 
@@ -6,16 +6,26 @@ import pathlib
 
 import pytest
 
-from clickrank.plans import landed
+from clickrank.plans import landed, store_log
 from tests.conftest import duck, duck_rows, spark_rows
 
 SQL_DIR = pathlib.Path(landed.__file__).parent / "sql"
-NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if hasattr(landed, p.stem))
+MODULES = (landed, store_log)
+
+
+def _query(name):
+    for module in MODULES:
+        if hasattr(module, name):
+            return getattr(module, name)
+    return None
+
+
+NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if _query(p.stem) is not None)
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, sf_dir, name):
-    df = getattr(landed, name)(spark, sf_dir)
+    df = _query(name)(spark, sf_dir)
     sql = (SQL_DIR / f"{name}.sql").read_text()
     got = spark_rows(df)
     want = duck_rows(duck(sf_dir), sql, df.columns)
