@@ -110,3 +110,24 @@ def quarantine_event_lines(spark: SparkSession, folder: str) -> DataFrame:
     path = work_path(spark, "quarantine")
     quarantine_lines(parse_event_lines(_lines(spark, folder))).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def text_lines_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the landed lines out as text files, then scan the folder back line by line."""
+    from clickrank.sources.lines import read_text_lines, write_text_files
+
+    landing = work_path(spark, "landing")
+    write_text_files(_lines(spark, folder), landing)
+    return read_text_lines(spark, landing)
+
+
+def incremental_category_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Category totals kept by the incremental job; the files are offered twice, counted once."""
+    from clickrank.sinks.incremental import IncrementalFunnel
+
+    job = IncrementalFunnel(spark, work_path(spark, "incremental_funnel"))
+    lines = _lines(spark, folder)
+    job.update(lines)
+    # A restart offers the same files again; they are recognised and not recounted.
+    job.update(lines)
+    return job.totals()

@@ -57,3 +57,13 @@ def category_cells_publish_diff(spark: SparkSession, folder: str) -> DataFrame:
     old = (read_table(spark, folder, STORE_CELLS).where(F.col("table_name") == store.TOP10_TABLE)
            .select("row_key", "family", "qualifier", "value"))
     return diff_cells(old, new)
+
+
+def external_store_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Current cells of the mutation log put into a file-backed store from the executors, read back."""
+    from clickrank.sinks.external import FileCellClient, put_partitions
+
+    target = work_path(spark, "external_store")
+    cells = cell_upsert_latest(spark, folder)
+    put_partitions(cells, lambda: FileCellClient(target))
+    return spark.read.schema("table_name string, row_key string, family string, qualifier string, value string").json(target)

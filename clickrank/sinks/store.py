@@ -73,30 +73,46 @@ def _version() -> str:
     return f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
-def publish_table(cells: DataFrame, store: str, table: str, columns=CELL_COLUMNS) -> str:
-    """Replace ``table`` in ``store`` with ``cells``; returns the new version name.
+def commit_version(frames: Mapping[str, DataFrame], base: str, note: str = "") -> str:
+    """Write each frame to ``<base>/<version>/<name>``, then record the version as current.
 
-    The new version becomes visible only after its data has been written.
+    The record is one row appended to ``<base>/_commits`` after every frame has
+    been written, so readers never see a half-written version.
     """
-    spark = cells.sparkSession
     version = _version()
-    base = f"{store.rstrip('/')}/{table}"
-    cells.select(*columns).write.mode("errorifexists").parquet(f"{base}/{version}")
-    (spark.createDataFrame([(version,)], "version string")
+    spark = None
+    for name, frame in frames.items():
+        spark = frame.sparkSession
+        frame.write.mode("errorifexists").parquet(f"{base}/{version}/{name}")
+    (spark.createDataFrame([(version, note)], "version string, note string")
      .withColumn("committed_at", F.current_timestamp())
      .coalesce(1).write.mode("append").parquet(f"{base}/_commits"))
     return version
 
 
-def current_version(spark: SparkSession, store: str, table: str) -> str | None:
-    base = f"{store.rstrip('/')}/{table}"
+def current_commit(spark: SparkSession, base: str):
+    """The newest commit row (``version``, ``note``) under ``base``, or None."""
     try:
-        row = spark.read.parquet(f"{base}/_commits").agg(F.max("version").alias("v")).first()
-    except Exception as exc:  # no commit yet
+        commits = spark.read.parquet(f"{base}/_commits")
+    except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
-    return row["v"] if row else None
+    return commits.orderBy(F.desc("version")).select("version", "note").first()
+
+
+def publish_table(cells: DataFrame, store: str, table: str, columns=CELL_COLUMNS) -> str:
+    """Replace ``table`` in ``store`` with ``cells``; returns the new version name.
+
+    The new version becomes visible only after its data has been written.
+    """
+    base = f"{store.rstrip('/')}/{table}"
+    return commit_version({"cells": cells.select(*columns)}, base)
+
+
+def current_version(spark: SparkSession, store: str, table: str) -> str | None:
+    row = current_commit(spark, f"{store.rstrip('/')}/{table}")
+    return row["version"] if row else None
 
 
 def read_table(spark: SparkSession, store: str, table: str) -> DataFrame:
@@ -104,7 +120,7 @@ def read_table(spark: SparkSession, store: str, table: str) -> DataFrame:
     version = current_version(spark, store, table)
     if version is None:
         return spark.createDataFrame([], "row_key string, family string, qualifier string, value string")
-    return spark.read.parquet(f"{store.rstrip('/')}/{table}/{version}")
+    return spark.read.parquet(f"{store.rstrip('/')}/{table}/{version}/cells")
 
 
 def publish_categories(ranking: DataFrame, store: str) -> str:

@@ -6,11 +6,12 @@ import pathlib
 
 import pytest
 
-from clickrank.plans import landed, store_log
+from clickrank.plans import analytics, landed, store_log
+from clickrank.streaming import reports, upkeep, windows
 from tests.conftest import duck, duck_rows, spark_rows
 
-SQL_DIR = pathlib.Path(landed.__file__).parent / "sql"
-MODULES = (landed, store_log)
+SQL_FOLDERS = (pathlib.Path(landed.__file__).parent / "sql", pathlib.Path(reports.__file__).parent / "sql")
+MODULES = (landed, store_log, analytics, reports, windows, upkeep)
 
 
 def _query(name):
@@ -20,14 +21,13 @@ def _query(name):
     return None
 
 
-NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if _query(p.stem) is not None)
+CASES = sorted((p.stem, p) for folder in SQL_FOLDERS for p in folder.glob("*.sql") if _query(p.stem) is not None)
 
 
-@pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, sf_dir, name):
+@pytest.mark.parametrize("name,sql_path", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, sf_dir, name, sql_path):
     df = _query(name)(spark, sf_dir)
-    sql = (SQL_DIR / f"{name}.sql").read_text()
     got = spark_rows(df)
-    want = duck_rows(duck(sf_dir), sql, df.columns)
+    want = duck_rows(duck(sf_dir), sql_path.read_text(), df.columns)
     assert len(got) == len(want)
     assert got == want
