@@ -442,3 +442,14 @@ def stratified_event_sample(spark: SparkSession, folder: str, seed: int = 42) ->
     """Reproducible sample with a fixed fraction per exact event type."""
     fractions = {VIEW: 0.01, CART: 0.05, "remove_from_cart": 0.05, PURCHASE: 0.2}
     return behavior(spark, folder).sampleBy("event_type", fractions, seed)
+
+
+def funnel_left_join(spark: SparkSession, folder: str) -> DataFrame:
+    """The category funnel in its join form: view counts left-joined with cart and purchase counts.
+
+    Categories without views are dropped; null ids match each other; missing
+    counts become 0.  Gives the same rows as the single-aggregation funnel.
+    """
+    from clickrank.operators.funnel import funnel_by_joins
+
+    return funnel_by_joins(behavior(spark, folder))
