@@ -12,7 +12,7 @@ fields are all strings.  This gives the rules the reports need:
 
 A line that is empty, cut short, an array, the literal ``null`` or anything
 other than one JSON object yields a null struct or a filled corrupt-record
-field; :func:`parse_json_object` folds both into one ``is_object`` flag.
+field; :func:`is_json_object` folds both into one flag.
 """
 
 from __future__ import annotations
@@ -44,11 +44,14 @@ def text_schema(fields=EVENT_TEXT_FIELDS) -> T.StructType:
 
 
 def parse_json_object(line: Column | str, fields=EVENT_TEXT_FIELDS) -> Column:
-    """Struct of the named text fields plus ``is_object``.
+    """The line parsed into a struct of the named text fields plus the corrupt-line field.
 
-    ``is_object`` is true only when the whole line is one JSON object.
+    The struct is null for an empty line; see :func:`is_json_object`.
     """
     c = F.col(line) if isinstance(line, str) else line
-    parsed = F.from_json(c, text_schema(fields), JSON_OPTIONS)
-    is_object = parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull()
-    return F.struct(*[parsed.getField(f).alias(f) for f in fields], is_object.alias("is_object"))
+    return F.from_json(c, text_schema(fields), JSON_OPTIONS)
+
+
+def is_json_object(parsed: Column) -> Column:
+    """True only when the parsed line was exactly one JSON object."""
+    return parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull()

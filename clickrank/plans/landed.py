@@ -125,7 +125,8 @@ def combined_sources_funnel(spark: SparkSession, folder: str) -> DataFrame:
     from clickrank.sources.event_lines import parse_event_lines, valid_for_category
 
     landed = behavior(spark, folder).select("category_id", "event_type")
-    raw = valid_for_category(parse_event_lines(_lines(spark, folder))).select("category_id", "event_type")
+    raw = (valid_for_category(parse_event_lines(_lines(spark, folder), ("event_type", "category_id")))
+           .select("category_id", "event_type"))
     counts = funnel_counts(landed.unionByName(raw), "category_id", only_steps=False)
     return counts.select("category_id", *[F.col(step_column(s)).cast("long").alias(step_column(s))
                                           for s in (VIEW, CART, PURCHASE)])

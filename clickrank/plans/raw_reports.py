@@ -21,6 +21,11 @@ from clickrank.sources.event_lines import (
 from clickrank.tables import EVENT_LINES, read_table
 
 
+# Fields each report reads from a line (the parser skips all others).
+CATEGORY_FIELDS = ("event_type", "category_id")
+AREA_FIELDS = ("event_type", "product_id", "address_name")
+
+
 def run_category_report(lines: DataFrame, store_dir: str, quarantine_dir: str | None = None,
                         strict: bool = False, n: int = 10, as_written: bool = False,
                         publish: bool = True) -> DataFrame:
@@ -29,7 +34,7 @@ def run_category_report(lines: DataFrame, store_dir: str, quarantine_dir: str |
     Returns the ranking, checkpointed so that the published cells and the
     returned rows come from one computation.
     """
-    parsed = parse_event_lines(lines)
+    parsed = parse_event_lines(lines, CATEGORY_FIELDS)
     if strict:
         check_strict(parsed, INVALID_FOR_CATEGORY)
     if quarantine_dir:
@@ -44,7 +49,7 @@ def run_area_report(lines: DataFrame, store_dir: str, quarantine_dir: str | None
                     strict: bool = False, n: int = 3, as_written: bool = False, sep: str = "",
                     publish: bool = True) -> DataFrame:
     """Area top ``n`` from raw lines; publishes table ``top3`` unless ``publish`` is false."""
-    parsed = parse_event_lines(lines)
+    parsed = parse_event_lines(lines, AREA_FIELDS)
     if strict:
         check_strict(parsed, INVALID_FOR_AREA)
     if quarantine_dir:

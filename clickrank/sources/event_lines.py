@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.functions.json_fields import EVENT_TEXT_FIELDS, parse_json_object
+from clickrank.functions.json_fields import EVENT_TEXT_FIELDS, is_json_object, parse_json_object
 
 NOT_JSON = "not_json"
 NO_EVENT_TYPE = "no_event_type"
@@ -42,19 +42,23 @@ class InvalidLineError(ValueError):
     """Raised in strict mode when an input line cannot be used."""
 
 
-def _reason(parsed: Column) -> Column:
-    return (F.when(~parsed.getField("is_object"), F.lit(NOT_JSON))
-            .when(parsed.getField("event_type").isNull(), F.lit(NO_EVENT_TYPE))
-            .when(parsed.getField("address_name").isNull(), F.lit(NO_ADDRESS)))
-
-
 def parse_event_lines(lines: DataFrame, fields=EVENT_TEXT_FIELDS) -> DataFrame:
-    """Add the parsed text fields and ``reason`` (null when valid for both reports)."""
-    parsed = F.col("_parsed")
-    return (lines
-            .withColumn("_parsed", parse_json_object("line", fields))
-            .select("*", *[parsed.getField(f).alias(f) for f in fields], _reason(parsed).alias("reason"))
-            .drop("_parsed"))
+    """Add the parsed text ``fields`` and ``reason`` (null when valid for both reports).
+
+    The parse runs once per line: the parsed struct is produced by a
+    one-element ``explode``, which the optimizer cannot inline into each later
+    use of a field (it would otherwise re-parse the line for every reference).
+    ``event_type`` is always parsed; ``reason`` can only be ``no_address`` when
+    ``address_name`` is among ``fields``.
+    """
+    fields = tuple(dict.fromkeys(("event_type", *fields)))
+    parsed = F.col("_json")
+    exploded = lines.select("*", F.explode(F.array(parse_json_object("line", fields))).alias("_json"))
+    reason = (F.when(~is_json_object(parsed), F.lit(NOT_JSON))
+              .when(parsed.getField("event_type").isNull(), F.lit(NO_EVENT_TYPE)))
+    if "address_name" in fields:
+        reason = reason.when(parsed.getField("address_name").isNull(), F.lit(NO_ADDRESS))
+    return exploded.select(*lines.columns, *[parsed.getField(f).alias(f) for f in fields], reason.alias("reason"))
 
 
 def valid_for_category(parsed: DataFrame) -> DataFrame:
