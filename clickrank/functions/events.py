@@ -18,8 +18,16 @@ FUNNEL_STEPS = (VIEW, CART, PURCHASE)
 
 
 def is_type(event_type: str, col: str = "event_type") -> Column:
-    """True when the event type equals ``event_type`` exactly (null -> false)."""
-    return F.coalesce(F.col(col) == F.lit(event_type), F.lit(False))
+    """True when the event type equals ``event_type`` exactly (null when the type is null).
+
+    A plain equality, so Spark can push it into the Parquet scan as a filter.
+    """
+    return F.col(col) == F.lit(event_type)
+
+
+def type_flag(event_type: str, col: str = "event_type") -> Column:
+    """1 when the event type equals ``event_type`` exactly, else 0 (also for a null type)."""
+    return F.coalesce(is_type(event_type, col), F.lit(False)).cast("int")
 
 
 def utc_day(col: str = "event_time") -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickrank.functions.areas import clean_area
-from clickrank.functions.events import CART, PURCHASE, VIEW, is_type, utc_day
+from clickrank.functions.events import CART, PURCHASE, VIEW, is_type, type_flag, utc_day
 from clickrank.operators.funnel import funnel_counts, step_column, viewed_only
 from clickrank.operators.ranking import top_k, top_n_per_group
 from clickrank.operators.reports import (
@@ -180,7 +180,7 @@ def category_code_rollup(spark: SparkSession, folder: str) -> DataFrame:
     rows = behavior(spark, folder).where(F.col("category_code").isNotNull())
     parts = F.split("category_code", r"\.")
     rows = rows.select(parts[0].alias("level1"), F.array_join(F.slice(parts, 1, 2), ".").alias("level2"),
-                       "category_code", is_type(PURCHASE).cast("int").alias("_p"))
+                       "category_code", type_flag(PURCHASE).alias("_p"))
     rolled = rows.rollup("level1", "level2", "category_code").agg(
         _count().alias("events"), F.sum("_p").cast("long").alias("purchases"),
         F.grouping_id().alias("_g"))
@@ -400,7 +400,7 @@ def gap_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions rebuilt from 30-minute inactivity gaps per shopper."""
     from clickrank.operators.sessions import gap_sessions as sessionize
 
-    return sessionize(behavior(spark, folder), counts={"purchases": is_type(PURCHASE).cast("int")})
+    return sessionize(behavior(spark, folder), counts={"purchases": type_flag(PURCHASE)})
 
 
 def event_type_transitions(spark: SparkSession, folder: str) -> DataFrame:
