@@ -100,14 +100,24 @@ def area_ranking_cells(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_table(spark, store_dir, store.TOP3_TABLE)
 
 
+def run_load(lines: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
+    """Write typed events to ``<out>/events`` and invalid lines to ``<out>/quarantine``.
+
+    In strict mode the first invalid line fails the job before anything is written.
+    Returns the written events.
+    """
+    spark = lines.sparkSession
+    parsed = parse_event_lines(lines)
+    if strict:
+        check_strict(parsed, INVALID_FOR_CATEGORY)
+    quarantine_lines(parsed).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    valid_for_category(parsed).select(*EVENT_COLUMNS).write.mode("errorifexists").parquet(f"{out_dir}/events")
+    return spark.read.parquet(f"{out_dir}/events")
+
+
 def load_event_lines_table(spark: SparkSession, folder: str) -> DataFrame:
     """Typed events from raw lines, written as a table beside its quarantine; returns the events."""
-    base = work_path(spark, "landed")
-    parsed = parse_event_lines(_lines(spark, folder))
-    quarantine_lines(parsed).write.parquet(f"{base}/quarantine")
-    load = valid_for_category(parsed).select(*EVENT_COLUMNS)
-    load.write.parquet(f"{base}/events")
-    return spark.read.parquet(f"{base}/events")
+    return run_load(_lines(spark, folder), work_path(spark, "landed"))
 
 
 def quarantine_event_lines(spark: SparkSession, folder: str) -> DataFrame:
