@@ -2,7 +2,7 @@
 
 Area names arrive with stray no-break spaces (U+00A0): at the end, doubled
 inside, or followed by a plus sign.  The default rule removes every no-break
-space and nothing else.  The literal rule reproduces the original report,
+space and nothing else.  The literal rule reproduces earlier published rankings,
 which removed only the two-character text "no-break space + plus sign"; it is
 kept so that older published rankings can be compared.
 """

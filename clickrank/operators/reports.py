@@ -41,7 +41,7 @@ def category_funnel(events: DataFrame, key: str = "category_id") -> DataFrame:
 def category_top_n(events: DataFrame, n: int = 10, as_written: bool = False) -> DataFrame:
     """The ``n`` most viewed categories, ties broken by carts then purchases then id.
 
-    ``as_written=True`` reproduces the original job, which keyed the split
+    ``as_written=True`` reproduces earlier published rankings, which keyed the split
     counts by event type instead of category: it returns the ``n`` largest
     per-category view counts, each labelled ``view`` with zero carts and purchases.
     """

@@ -383,17 +383,22 @@ def product_price_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def view_to_purchase_latency(spark: SparkSession, folder: str) -> DataFrame:
-    """Time from first view to first purchase per shopper and product."""
-    rows = (behavior(spark, folder).where(F.col("product_id").isNotNull() & F.col("event_type").isin(VIEW, PURCHASE))
-            .select("user_id", "product_id", "event_type", "event_time"))
-    pair = Window.partitionBy("user_id", "product_id")
-    with_first = rows.withColumn("_fp", F.min(F.when(is_type(PURCHASE), F.col("event_time"))).over(pair))
-    agg = (with_first.where(F.col("_fp").isNotNull())
-           .groupBy("user_id", "product_id")
-           .agg(F.min(F.when(is_type(VIEW) & (F.col("event_time") <= F.col("_fp")), F.col("event_time"))).alias("first_view"),
-                F.min("_fp").alias("first_purchase")))
+    """Time from first view to first purchase per shopper and product.
+
+    The earliest view not after the first purchase is the earliest view
+    overall whenever that one is not after the first purchase (otherwise there
+    is none), so one aggregation per (user, product) gives the answer.
+    """
+    rows = behavior(spark, folder).where(F.col("product_id").isNotNull() & F.col("event_type").isin(VIEW, PURCHASE))
+    agg = rows.groupBy("user_id", "product_id").agg(
+        F.min(F.when(is_type(PURCHASE), F.col("event_time"))).alias("first_purchase"),
+        F.min(F.when(is_type(VIEW), F.col("event_time"))).alias("_first_view_any"))
+    bought = agg.where(F.col("first_purchase").isNotNull())
+    first_view = F.when(F.col("_first_view_any") <= F.col("first_purchase"), F.col("_first_view_any"))
     latency = (F.unix_micros("first_purchase") - F.unix_micros("first_view")) / F.lit(1e6)
-    return agg.select("user_id", "product_id", "first_view", "first_purchase", latency.cast("double").alias("latency_seconds"))
+    return (bought.select("user_id", "product_id", first_view.alias("first_view"), "first_purchase")
+            .select("user_id", "product_id", "first_view", "first_purchase",
+                    latency.cast("double").alias("latency_seconds")))
 
 
 def gap_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -404,13 +409,19 @@ def gap_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_type_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts of consecutive event-type pairs within sessions."""
+    """Counts of consecutive event-type pairs within sessions.
+
+    Order: event time, arrival time, then event type with null first.  Pairs
+    are built per (session, day) and stitched across days, so a long session
+    never has to be sorted in one task.
+    """
+    from clickrank.operators.sessions import consecutive_pairs
+
     rows = behavior(spark, folder).where(F.col("user_session").isNotNull())
-    w = Window.partitionBy("user_session").orderBy("event_time", "arrival_time", F.asc_nulls_first("event_type"))
-    steps = rows.select("event_type", F.lead("event_type").over(w).alias("to_type"),
-                        F.lead(F.lit(1)).over(w).alias("_next"))
-    return (steps.where(F.col("_next").isNotNull())
-            .groupBy(F.col("event_type").alias("from_type"), "to_type").agg(_count().alias("transitions")))
+    order = F.struct("event_time", "arrival_time", F.col("event_type").isNotNull(), "event_type")
+    pairs = consecutive_pairs(rows, "user_session", order, F.col("event_type"), utc_day())
+    return (pairs.groupBy(F.col("from_value").alias("from_type"), F.col("to_value").alias("to_type"))
+            .agg(_count().alias("transitions")))
 
 
 def bought_together_pairs(spark: SparkSession, folder: str) -> DataFrame:

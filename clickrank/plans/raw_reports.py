@@ -71,7 +71,7 @@ def category_top10(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_ranking_as_written(spark: SparkSession, folder: str) -> DataFrame:
-    """The category report keyed by event type, as the original job computed it."""
+    """The category report keyed by event type, as earlier published rankings were computed."""
     return run_category_report(_lines(spark, folder), "", as_written=True, publish=False)
 
 
