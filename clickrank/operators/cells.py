@@ -71,7 +71,7 @@ def cells_to_rows(cells: DataFrame, key_pattern: str, qualifiers: dict[str, str]
     for qualifier, name in qualifiers.items():
         value = F.max(F.when(F.col("qualifier") == F.lit(qualifier), F.col("value")))
         if qualifier in integer_qualifiers:
-            value = F.when(value.rlike(r"^-?[0-9]+$"), value.try_cast("bigint"))
+            value = F.when(value.rlike(r"^-?[0-9]+\z"), value.try_cast("bigint"))
         aggs.append(value.alias(name))
     return (keyed.groupBy("row_key").agg(*aggs)
             .withColumn("key_number", F.regexp_extract("row_key", key_pattern, 1).try_cast("bigint")))

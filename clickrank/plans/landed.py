@@ -245,7 +245,7 @@ def daily_cumulative_category_views(spark: SparkSession, folder: str) -> DataFra
 def category_views_7day_average(spark: SparkSession, folder: str) -> DataFrame:
     """Seven-day trailing average of daily views per category, missing days counting as zero."""
     daily = _daily_views(spark, folder)
-    last_day = daily.agg(F.max("day"))
+    last_day = behavior(spark, folder).where(is_type(VIEW)).agg(F.max(utc_day()))
     spans = daily.groupBy("category_id").agg(F.min("day").alias("first_day"))
     calendar = spans.select("category_id", F.explode(
         F.sequence("first_day", last_day.scalar(), F.expr("interval 1 day"))).alias("day"))

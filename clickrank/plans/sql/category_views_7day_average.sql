@@ -2,7 +2,7 @@
 WITH d AS (
   SELECT category_id, CAST(timezone('UTC', event_time) AS DATE) AS day, count(*) AS views
   FROM behavior_log WHERE event_type = 'view' AND category_id IS NOT NULL GROUP BY 1, 2),
-last AS (SELECT max(day) AS last_day FROM d),
+last AS (SELECT max(CAST(timezone('UTC', event_time) AS DATE)) AS last_day FROM behavior_log WHERE event_type = 'view'),
 cal AS (
   SELECT category_id, CAST(unnest(generate_series(min(day), (SELECT last_day FROM last), INTERVAL 1 DAY)) AS DATE) AS day
   FROM d GROUP BY category_id),

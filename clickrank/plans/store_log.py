@@ -11,7 +11,7 @@ from clickrank.session import work_path
 from clickrank.sinks import store
 from clickrank.tables import CELL_PUTS, STORE_CELLS, read_table
 
-RANK_KEY_PATTERN = r"^row_key_top([0-9]+)$"
+RANK_KEY_PATTERN = r"^row_key_top([0-9]+)\z"
 
 
 def cell_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
