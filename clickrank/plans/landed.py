@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickrank.functions.areas import clean_area
-from clickrank.functions.events import CART, PURCHASE, VIEW, is_type, type_flag, utc_day
+from clickrank.functions.events import (
+    CART, PURCHASE, VIEW, is_type, type_flag, utc_day, utc_hour_start, utc_week_start,
+)
 from clickrank.operators.funnel import funnel_counts, step_column, viewed_only
 from clickrank.operators.ranking import top_k, top_n_per_group
 from clickrank.operators.reports import (
@@ -226,7 +228,7 @@ def daily_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_category_views(spark: SparkSession, folder: str) -> DataFrame:
     """Views per category per UTC clock hour."""
     rows = behavior(spark, folder).where(is_type(VIEW))
-    return (rows.groupBy(F.date_trunc("hour", "event_time").alias("hour_start"), "category_id")
+    return (rows.groupBy(utc_hour_start().alias("hour_start"), "category_id")
             .agg(_count().alias("views")))
 
 
@@ -268,7 +270,7 @@ def daily_new_returning_users(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Users per first-activity week (Monday start) and how many are active N weeks later."""
     user_weeks = (behavior(spark, folder)
-                  .select("user_id", F.to_date(F.date_trunc("week", "event_time")).alias("week")).distinct())
+                  .select("user_id", utc_week_start().alias("week")).distinct())
     with_cohort = user_weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
     counts = (with_cohort.groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
               .agg(_count().alias("active_users")))
@@ -280,7 +282,7 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival day: rows, rows over an hour late, rows with a clock ahead, worst delay."""
     rows = behavior(spark, folder)
     delay = (F.unix_micros("arrival_time") - F.unix_micros("event_time")) / F.lit(1e6)
-    return (rows.groupBy(F.to_date("arrival_time").alias("day"))
+    return (rows.groupBy(utc_day("arrival_time").alias("day"))
             .agg(_count().alias("rows"),
                  F.count_if(F.col("arrival_time") > F.col("event_time") + F.expr("interval 1 hour")).alias("late_rows"),
                  F.count_if(F.col("event_time") > F.col("arrival_time")).alias("ahead_rows"),
