@@ -123,11 +123,11 @@ def category_conversion_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def combined_sources_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Category funnel over the landed log plus the valid raw JSON lines."""
-    from clickrank.plans.raw_reports import _lines
+    from clickrank.plans.raw_reports import event_lines
     from clickrank.sources.event_lines import parse_event_lines, valid_for_category
 
     landed = behavior(spark, folder).select("category_id", "event_type")
-    raw = (valid_for_category(parse_event_lines(_lines(spark, folder), ("event_type", "category_id")))
+    raw = (valid_for_category(parse_event_lines(event_lines(spark, folder), ("event_type", "category_id")))
            .select("category_id", "event_type"))
     counts = funnel_counts(landed.unionByName(raw), "category_id", only_steps=False)
     return counts.select("category_id", *[F.col(step_column(s)).cast("long").alias(step_column(s))

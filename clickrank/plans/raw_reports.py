@@ -15,8 +15,8 @@ from clickrank.operators.reports import area_top_n, category_top_n
 from clickrank.session import work_path
 from clickrank.sinks import store
 from clickrank.sources.event_lines import (
-    EVENT_COLUMNS, INVALID_FOR_AREA, INVALID_FOR_CATEGORY, check_strict, parse_event_lines,
-    quarantine_lines, valid_for_area, valid_for_category,
+    EVENT_COLUMNS, INVALID_FOR_AREA, INVALID_FOR_CATEGORY, check_strict, compact_parse,
+    parse_event_lines, quarantine_lines, valid_for_area, valid_for_category,
 )
 from clickrank.tables import EVENT_LINES, read_table
 
@@ -26,6 +26,23 @@ CATEGORY_FIELDS = ("event_type", "category_id")
 AREA_FIELDS = ("event_type", "product_id", "address_name")
 
 
+def _report_input(lines: DataFrame, fields, reasons, strict: bool, quarantine_dir: str | None) -> DataFrame:
+    """Parse the lines once, fail on an invalid line in strict mode, write the quarantine.
+
+    When the parsed lines are used more than once they are persisted in
+    compact form (report fields, plus position and text of invalid lines only).
+    """
+    uses = 1 + int(strict) + int(bool(quarantine_dir))
+    if uses == 1:
+        return parse_event_lines(lines, fields)
+    parsed = compact_parse(lines, fields, reasons).persist()
+    if strict:
+        check_strict(parsed, reasons)
+    if quarantine_dir:
+        quarantine_lines(parsed, reasons).write.mode("errorifexists").parquet(quarantine_dir)
+    return parsed
+
+
 def run_category_report(lines: DataFrame, store_dir: str, quarantine_dir: str | None = None,
                         strict: bool = False, n: int = 10, as_written: bool = False,
                         publish: bool = True) -> DataFrame:
@@ -34,12 +51,11 @@ def run_category_report(lines: DataFrame, store_dir: str, quarantine_dir: str |
     Returns the ranking, checkpointed so that the published cells and the
     returned rows come from one computation.
     """
-    parsed = parse_event_lines(lines, CATEGORY_FIELDS)
-    if strict:
-        check_strict(parsed, INVALID_FOR_CATEGORY)
-    if quarantine_dir:
-        quarantine_lines(parsed, INVALID_FOR_CATEGORY).write.mode("errorifexists").parquet(quarantine_dir)
-    ranking = category_top_n(valid_for_category(parsed), n, as_written=as_written).checkpoint(eager=True)
+    parsed = _report_input(lines, CATEGORY_FIELDS, INVALID_FOR_CATEGORY, strict, quarantine_dir)
+    try:
+        ranking = category_top_n(valid_for_category(parsed), n, as_written=as_written).checkpoint(eager=True)
+    finally:
+        parsed.unpersist()
     if publish:
         store.publish_categories(ranking, store_dir)
     return ranking
@@ -49,54 +65,54 @@ def run_area_report(lines: DataFrame, store_dir: str, quarantine_dir: str | None
                     strict: bool = False, n: int = 3, as_written: bool = False, sep: str = "",
                     publish: bool = True) -> DataFrame:
     """Area top ``n`` from raw lines; publishes table ``top3`` unless ``publish`` is false."""
-    parsed = parse_event_lines(lines, AREA_FIELDS)
-    if strict:
-        check_strict(parsed, INVALID_FOR_AREA)
-    if quarantine_dir:
-        quarantine_lines(parsed, INVALID_FOR_AREA).write.mode("errorifexists").parquet(quarantine_dir)
-    ranking = area_top_n(valid_for_area(parsed), n, as_written=as_written).checkpoint(eager=True)
+    parsed = _report_input(lines, AREA_FIELDS, INVALID_FOR_AREA, strict, quarantine_dir)
+    try:
+        ranking = area_top_n(valid_for_area(parsed), n, as_written=as_written).checkpoint(eager=True)
+    finally:
+        parsed.unpersist()
     if publish:
         store.publish_areas(ranking, store_dir, sep=sep)
     return ranking
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
+def event_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed raw lines table: ``file_name, line_no, line``."""
     return read_table(spark, folder, EVENT_LINES).select("file_name", "line_no", "line")
 
 
 def category_top10(spark: SparkSession, folder: str) -> DataFrame:
     """Top 10 categories from the raw event lines, published to a fresh store."""
-    return run_category_report(_lines(spark, folder), work_path(spark, "store"),
+    return run_category_report(event_lines(spark, folder), work_path(spark, "store"),
                                quarantine_dir=work_path(spark, "quarantine"))
 
 
 def category_ranking_as_written(spark: SparkSession, folder: str) -> DataFrame:
     """The category report keyed by event type, as earlier published rankings were computed."""
-    return run_category_report(_lines(spark, folder), "", as_written=True, publish=False)
+    return run_category_report(event_lines(spark, folder), "", as_written=True, publish=False)
 
 
 def area_top3(spark: SparkSession, folder: str) -> DataFrame:
     """Top 3 most viewed products per area from the raw event lines, published to a fresh store."""
-    return run_area_report(_lines(spark, folder), work_path(spark, "store"),
+    return run_area_report(event_lines(spark, folder), work_path(spark, "store"),
                            quarantine_dir=work_path(spark, "quarantine"))
 
 
 def area_ranking_as_written(spark: SparkSession, folder: str) -> DataFrame:
     """The area report with the literal cleaning rule (only NBSP followed by '+' removed)."""
-    return run_area_report(_lines(spark, folder), "", as_written=True, publish=False)
+    return run_area_report(event_lines(spark, folder), "", as_written=True, publish=False)
 
 
 def category_ranking_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Contents of store table ``top10`` after the category report publishes."""
     store_dir = work_path(spark, "store")
-    run_category_report(_lines(spark, folder), store_dir)
+    run_category_report(event_lines(spark, folder), store_dir)
     return store.read_table(spark, store_dir, store.TOP10_TABLE)
 
 
 def area_ranking_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Contents of store table ``top3`` after the area report publishes."""
     store_dir = work_path(spark, "store")
-    run_area_report(_lines(spark, folder), store_dir)
+    run_area_report(event_lines(spark, folder), store_dir)
     return store.read_table(spark, store_dir, store.TOP3_TABLE)
 
 
@@ -107,23 +123,26 @@ def run_load(lines: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
     Returns the written events.
     """
     spark = lines.sparkSession
-    parsed = parse_event_lines(lines)
-    if strict:
-        check_strict(parsed, INVALID_FOR_CATEGORY)
-    quarantine_lines(parsed).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    valid_for_category(parsed).select(*EVENT_COLUMNS).write.mode("errorifexists").parquet(f"{out_dir}/events")
+    parsed = parse_event_lines(lines).persist()
+    try:
+        if strict:
+            check_strict(parsed, INVALID_FOR_CATEGORY)
+        quarantine_lines(parsed).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+        valid_for_category(parsed).select(*EVENT_COLUMNS).write.mode("errorifexists").parquet(f"{out_dir}/events")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{out_dir}/events")
 
 
 def load_event_lines_table(spark: SparkSession, folder: str) -> DataFrame:
     """Typed events from raw lines, written as a table beside its quarantine; returns the events."""
-    return run_load(_lines(spark, folder), work_path(spark, "landed"))
+    return run_load(event_lines(spark, folder), work_path(spark, "landed"))
 
 
 def quarantine_event_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines invalid for at least one report, with position and reason, written as a table."""
     path = work_path(spark, "quarantine")
-    quarantine_lines(parse_event_lines(_lines(spark, folder))).write.parquet(path)
+    quarantine_lines(parse_event_lines(event_lines(spark, folder))).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -132,7 +151,7 @@ def text_lines_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     from clickrank.sources.lines import read_text_lines, write_text_files
 
     landing = work_path(spark, "landing")
-    write_text_files(_lines(spark, folder), landing)
+    write_text_files(event_lines(spark, folder), landing)
     return read_text_lines(spark, landing)
 
 
@@ -141,7 +160,7 @@ def incremental_category_funnel(spark: SparkSession, folder: str) -> DataFrame:
     from clickrank.sinks.incremental import IncrementalFunnel
 
     job = IncrementalFunnel(spark, work_path(spark, "incremental_funnel"))
-    lines = _lines(spark, folder)
+    lines = event_lines(spark, folder)
     job.update(lines)
     # A restart offers the same files again; they are recognised and not recounted.
     job.update(lines)

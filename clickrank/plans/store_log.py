@@ -50,9 +50,9 @@ def cell_bytes_hex(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_cells_publish_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Cells of store table top10 that a new category ranking would add, change or remove."""
-    from clickrank.plans.raw_reports import _lines, run_category_report
+    from clickrank.plans.raw_reports import event_lines, run_category_report
 
-    ranking = run_category_report(_lines(spark, folder), "", publish=False)
+    ranking = run_category_report(event_lines(spark, folder), "", publish=False)
     new = store.category_cells(ranking)
     old = (read_table(spark, folder, STORE_CELLS).where(F.col("table_name") == store.TOP10_TABLE)
            .select("row_key", "family", "qualifier", "value"))
