@@ -59,15 +59,16 @@ def top_n_per_group(df: DataFrame, group: Sequence[str] | str, order: Sequence[C
     return df.withColumn(rank_col, fn.over(w).cast("long")).where(F.col(rank_col) <= n)
 
 
-def collect_sorted(df: DataFrame, group: str, fields: Sequence[str], order: Sequence[Column],
+def collect_sorted(df: DataFrame, group: str, fields: Sequence[str], sort_keys: Sequence[Column],
                    name: str) -> DataFrame:
-    """One row per group with an array of structs ordered by ``order``.
+    """One row per group with an array of ``fields`` structs sorted by ``sort_keys``.
 
-    The array holds one element per row of the group; use it only where the
-    consumer needs the whole list (for example an audit export), since a group's
-    list must fit in one task's memory.
+    ``sort_keys`` are compared ascending, in order (negate a number to sort it
+    descending; put ``col.isNull()`` before ``col`` to sort its nulls last).  The
+    array holds one element per row of the group, so use it where the consumer
+    needs the whole list (a group's list must fit in one task's memory); the
+    aggregation itself is a plain ``collect_list`` with no window or sort stage.
     """
-    ranked = df.withColumn("_pos", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
-    return (ranked.groupBy(group)
-            .agg(F.array_sort(F.collect_list(F.struct(F.col("_pos"), *[F.col(f) for f in fields]))).alias("_items"))
+    item = F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(sort_keys)], *[F.col(f).alias(f) for f in fields])
+    return (df.groupBy(group).agg(F.sort_array(F.collect_list(item)).alias("_items"))
             .select(group, F.transform("_items", lambda x: F.struct(*[x[f].alias(f) for f in fields])).alias(name)))

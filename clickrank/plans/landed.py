@@ -15,7 +15,7 @@ from clickrank.functions.events import (
     CART, PURCHASE, VIEW, is_type, type_flag, utc_day, utc_hour_start, utc_week_start,
 )
 from clickrank.operators.funnel import funnel_counts, step_column, viewed_only
-from clickrank.operators.ranking import top_k, top_n_per_group
+from clickrank.operators.ranking import collect_sorted, top_k, top_n_per_group
 from clickrank.operators.reports import (
     area_order, area_top_n, area_view_counts, category_funnel, category_order, category_ranking,
     category_top_n,
@@ -66,11 +66,8 @@ def category_funnel_ranked(spark: SparkSession, folder: str) -> DataFrame:
 def area_product_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Per area, all viewed products ordered from most to least viewed (then id, nulls last)."""
     counts = area_view_counts(behavior(spark, folder))
-    item = F.struct((-F.col("view_count")).alias("k1"), F.col("product_id").isNull().alias("k2"),
-                    F.col("product_id").alias("product_id"), F.col("view_count").alias("view_count"))
-    return (counts.groupBy("area").agg(F.sort_array(F.collect_list(item)).alias("_items"))
-            .select("area", F.transform("_items", lambda x: F.struct(
-                x["product_id"].alias("product_id"), x["view_count"].alias("view_count"))).alias("products")))
+    keys = [-F.col("view_count"), F.col("product_id").isNull(), F.col("product_id")]
+    return collect_sorted(counts, "area", ["product_id", "view_count"], keys, "products")
 
 
 def area_ties_top3(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,6 @@ it to the cell store as a full refresh.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickrank.operators.reports import area_top_n, category_top_n
 from clickrank.session import work_path
