@@ -169,3 +169,56 @@ def test_fixture_lines(spark):
         else:
             assert row["reason"] is None, line
             assert row["category_id"] == expected, line
+
+
+def test_category_cells(spark, folder, ref):
+    expected = []
+    for cat, v, c, p, rank in reference_category_top(ref):
+        if cat is None:
+            continue
+        key = f"row_key_top{rank}"
+        expected += [(key, "top10_category", "category_id", cat), (key, "top10_category", "viewCount", str(v)),
+                     (key, "top10_category", "cartCount", str(c)), (key, "top10_category", "purchaseCount", str(p))]
+    assert spark_rows(raw_reports.category_ranking_cells(spark, folder)) == normalise(expected)
+
+
+def test_area_cells(spark, folder, ref):
+    expected = []
+    for area, product, views, _ in reference_area_top(ref):
+        if product is None:
+            continue
+        key = area + product
+        expected += [(key, "top3_area_count", "area", area), (key, "top3_area_count", "product_id", product),
+                     (key, "top3_area_count", "viewCount", str(views))]
+    assert len({(r[0], r[2]) for r in expected}) == len(expected)
+    assert spark_rows(raw_reports.area_ranking_cells(spark, folder)) == normalise(expected)
+
+
+def test_publish_diff(spark, folder, ref):
+    from clickrank.plans import store_log
+
+    new = {}
+    for cat, v, c, p, rank in reference_category_top(ref):
+        if cat is None:
+            continue
+        key = f"row_key_top{rank}"
+        for q, value in (("category_id", cat), ("viewCount", str(v)), ("cartCount", str(c)), ("purchaseCount", str(p))):
+            new[(key, "top10_category", q)] = value
+    cells = pd.read_parquet(os.path.join(folder, "store_cells.parquet"))
+    cells = cells[cells["table_name"] == "top10"]
+    old = {(r.row_key, r.family, r.qualifier): r.value for r in cells.itertuples()}
+    expected = []
+    for key in set(old) | set(new):
+        o, n = old.get(key), new.get(key)
+        if o != n:
+            change = "added" if o is None else "removed" if n is None else "changed"
+            expected.append((*key, o, n, change))
+    assert spark_rows(store_log.category_cells_publish_diff(spark, folder)) == normalise(expected)
+
+
+def test_external_export_round_trip(spark, folder):
+    from clickrank.plans import store_log
+
+    exported = store_log.external_store_export(spark, folder)
+    current = store_log.cell_upsert_latest(spark, folder).select(*exported.columns)
+    assert spark_rows(exported) == spark_rows(current)
