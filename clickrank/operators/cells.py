@@ -61,12 +61,12 @@ def cells_to_rows(cells: DataFrame, key_pattern: str, qualifiers: dict[str, str]
                   integer_qualifiers: tuple[str, ...] = ()) -> DataFrame:
     """Pivot cells back to one row per row key.
 
-    Keeps row keys matching ``key_pattern`` (a regular expression with one
-    group captured as ``key_number``).  ``qualifiers`` maps qualifier -> output
+    One row per row key matching ``key_pattern`` (a regular expression with one
+    group captured as ``key_number``) that has any cell.  ``qualifiers`` maps qualifier -> output
     column; those in ``integer_qualifiers`` become ``bigint`` when the text is an
     optional minus sign and digits, else null.  Other qualifiers are ignored.
     """
-    keyed = cells.where(F.col("row_key").rlike(key_pattern)).where(F.col("qualifier").isin(*qualifiers))
+    keyed = cells.where(F.col("row_key").rlike(key_pattern))
     aggs = []
     for qualifier, name in qualifiers.items():
         value = F.max(F.when(F.col("qualifier") == F.lit(qualifier), F.col("value")))

@@ -165,3 +165,22 @@ def test_area_plan_limits_groups_before_the_shuffle(spark, sf_dir, capsys):
     plan = _plan(area_top_n(events, 3), capsys)
     assert plan.count("WindowGroupLimit") >= 2
     assert "PushedFilters: [IsNotNull(address_name), EqualTo(event_type,view)]" in plan or "EqualTo(event_type,view)" in plan
+
+
+def test_read_back_keeps_keys_with_only_other_cells(spark):
+    from clickrank.operators.cells import cells_to_rows
+
+    # Made-up store cells: one key with only an unknown qualifier, one with a non-numeric count.
+    cells = spark.createDataFrame([
+        ("row_key_top1", "category_id", "c1"), ("row_key_top1", "viewCount", "12"),
+        ("row_key_top1", "cartCount", "1 2"), ("row_key_top2", "note", "x"),
+        ("row_key_top", "viewCount", "5"), ("row_key_top3", "viewCount", "-7"), ("row_key_top4", "viewCount", "9\n"),
+    ], "row_key string, qualifier string, value string")
+    rows = {r["row_key"]: r for r in cells_to_rows(
+        cells, r"^row_key_top([0-9]+)\z", {"category_id": "category_id", "viewCount": "view_count", "cartCount": "cart_count"},
+        integer_qualifiers=("viewCount", "cartCount")).collect()}
+    assert set(rows) == {"row_key_top1", "row_key_top2", "row_key_top3", "row_key_top4"}
+    assert (rows["row_key_top1"]["view_count"], rows["row_key_top1"]["cart_count"]) == (12, None)
+    assert rows["row_key_top2"]["key_number"] == 2 and rows["row_key_top2"]["category_id"] is None
+    assert rows["row_key_top3"]["view_count"] == -7
+    assert rows["row_key_top4"]["view_count"] is None
