@@ -3,6 +3,7 @@
     category-top10 INPUT --store DIR [--quarantine DIR] [--strict] [--as-written] [-n 10]
     area-top3      INPUT --store DIR [--quarantine DIR] [--strict] [--as-written] [-n 3] [--sep S]
     load-events    INPUT --out DIR [--strict]
+    query          NAME --tables DIR --out DIR     (any query of clickrank.plans.catalog)
 
 INPUT is a folder (or glob) of JSON-lines files.  The reports publish their
 ranking to the cell store as a full refresh that replaces the old table only
@@ -16,6 +17,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from clickrank.plans.catalog import QUERIES
 from clickrank.plans.raw_reports import run_area_report, run_category_report, run_load
 from clickrank.session import build_session
 from clickrank.sources.lines import read_numbered_lines
@@ -39,12 +41,19 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("input")
     p.add_argument("--out", required=True)
     p.add_argument("--strict", action="store_true")
+    p = sub.add_parser("query")
+    p.add_argument("name", choices=sorted(QUERIES))
+    p.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
+    p.add_argument("--out", required=True)
     return parser
 
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(f"clickrank-{args.job}")
+    if args.job == "query":
+        QUERIES[args.name](spark, args.tables).write.mode("errorifexists").parquet(args.out)
+        return 0
     lines = read_numbered_lines(spark, args.input)
     if args.job == "category-top10":
         ranking = run_category_report(lines, args.store, args.quarantine, strict=args.strict, n=args.n,

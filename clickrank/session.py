@@ -9,7 +9,6 @@ to other executors.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,12 +70,3 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     base = checkpoint_dir(spark).rstrip("/")
     run = uuid.uuid4().hex[:12]
     return "/".join([base, "clickrank", *parts, run])
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be opened with Python's ``open``."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

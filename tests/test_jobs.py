@@ -58,3 +58,11 @@ def test_load_job_strict(spark, landing):
     with pytest.raises(InvalidLineError):
         main(["load-events", landing, "--out", f"{out}/load", "--strict"])
     assert not os.path.exists(f"{out}/load/events")
+
+
+def test_query_command_writes_result(spark, small_dir):
+    from clickrank.plans import landed
+
+    out = os.path.join(tempfile.mkdtemp(prefix="job-"), "result")
+    assert main(["query", "landed_category_top10", "--tables", small_dir, "--out", out]) == 0
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(landed.landed_category_top10(spark, small_dir))
