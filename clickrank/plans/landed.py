@@ -254,22 +254,30 @@ def category_views_7day_average(spark: SparkSession, folder: str) -> DataFrame:
     return filled.withColumn("avg_7d", (F.sum("views").over(w) / F.lit(7.0)).cast("double"))
 
 
+def _active_periods(spark: SparkSession, folder: str, period: F.Column) -> DataFrame:
+    """Per user, the set of periods (days or weeks) with any activity and the first of them.
+
+    The set is bounded by the calendar, not by the user's number of events, and
+    is combined map-side, so this takes one shuffle on the user id.
+    """
+    return (behavior(spark, folder).groupBy("user_id").agg(F.collect_set(period).alias("periods"))
+            .select("user_id", F.array_min("periods").alias("first"), F.explode("periods").alias("period")))
+
+
 def daily_new_returning_users(spark: SparkSession, folder: str) -> DataFrame:
     """Active, first-time and returning shoppers per day."""
-    user_days = behavior(spark, folder).select("user_id", utc_day().alias("day")).distinct()
-    first = user_days.withColumn("first_day", F.min("day").over(Window.partitionBy("user_id")))
-    return (first.groupBy("day")
-            .agg(_count().alias("active_users"), F.count_if(F.col("day") == F.col("first_day")).alias("new_users"))
+    days = _active_periods(spark, folder, utc_day())
+    return (days.groupBy(F.col("period").alias("day"))
+            .agg(_count().alias("active_users"), F.count_if(F.col("period") == F.col("first")).alias("new_users"))
             .select("day", "active_users", "new_users",
                     (F.col("active_users") - F.col("new_users")).alias("returning_users")))
 
 
 def weekly_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Users per first-activity week (Monday start) and how many are active N weeks later."""
-    user_weeks = (behavior(spark, folder)
-                  .select("user_id", utc_week_start().alias("week")).distinct())
-    with_cohort = user_weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
-    counts = (with_cohort.groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
+    weeks = _active_periods(spark, folder, utc_week_start())
+    counts = (weeks.groupBy(F.col("first").alias("cohort_week"),
+                            (F.datediff("period", "first") / 7).cast("int").alias("week_offset"))
               .agg(_count().alias("active_users")))
     size = F.max(F.when(F.col("week_offset") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
     return counts.select("cohort_week", "week_offset", size.alias("cohort_size"), "active_users")
