@@ -357,13 +357,13 @@ def view_only_heavy_users(spark: SparkSession, folder: str, min_views: int = 100
     """
     rows = behavior(spark, folder)
     candidates = (rows.groupBy("user_id")
-                  .agg(_count().alias("views"), F.count_if(is_type(VIEW)).alias("_v"))
-                  .where((F.col("views") == F.col("_v")) & (F.col("views") >= min_views))
-                  .select("user_id", "views"))
-    detail = (rows.join(candidates.select("user_id"), "user_id", "left_semi")
-              .groupBy("user_id").agg(F.count_distinct("user_session").alias("sessions"),
-                                      F.count_distinct("product_id").alias("products")))
-    return candidates.join(detail, "user_id").select("user_id", "views", "sessions", "products")
+                  .agg(_count().alias("_rows"), F.count_if(is_type(VIEW)).alias("_views"))
+                  .where((F.col("_rows") == F.col("_views")) & (F.col("_rows") >= min_views))
+                  .select("user_id"))
+    # Every row of a candidate is a view, so the row count of the second pass is the view count.
+    return (rows.join(candidates, "user_id", "left_semi")
+            .groupBy("user_id").agg(_count().alias("views"), F.count_distinct("user_session").alias("sessions"),
+                                    F.count_distinct("product_id").alias("products")))
 
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
