@@ -15,7 +15,7 @@ from clickrank.sinks import store
 
 NBSP = "\u00a0"
 
-# Category fixture: (category, views, carts, purchases, other events).
+# Made-up category fixture: (category, views, carts, purchases, other events).
 CATEGORY_COUNTS = [
     ("c01", 5, 1, 1, 0), ("c02", 5, 2, 0, 0), ("c03", 5, 2, 1, 0), ("c04", 4, 0, 0, 0),
     ("c05", 4, 0, 2, 0), ("c06", 3, 1, 1, 0), ("c07", 3, 1, 1, 0), ("c08", 2, 9, 9, 0),
@@ -73,7 +73,7 @@ def test_global_rank_is_a_permutation(spark):
     assert [(r["k"], r["id"]) for r in by_rank] == sorted(((r["k"], r["id"]) for r in ranked), key=lambda x: (-x[0], x[1]))
 
 
-# Area fixture: (area, product, event type, events).
+# Made-up area fixture: (area, product, event type, events).
 AREA_EVENTS = [
     ("北京", "p1", "view", 4), ("北京", "p2", "view", 3), ("北京", "p10", "view", 2), ("北京", "p3", "view", 2),
     ("北京", "p3", "cart", 9), ("北京", "p3", "VIEW", 9), ("上海", None, "view", 2), ("上海", "p1", "view", 1),
