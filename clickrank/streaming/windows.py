@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickrank.functions.events import PURCHASE, VIEW, is_type
 from clickrank.operators.sessions import merge_intervals
 from clickrank.session import work_path
-from clickrank.streaming.tables import StreamTable, run_available, stream_parquet_table, upsert
+from clickrank.streaming.tables import AppendLogTable, StreamTable, run_available, stream_parquet_table
 from clickrank.tables import BEHAVIOR_LOG
 
 LATE_AFTER = "interval 2 hours"
@@ -27,7 +27,11 @@ def is_late(event: str = "event_time", arrival: str = "arrival_time") -> Column:
     return F.col(arrival) > F.col(event) + F.expr(LATE_AFTER)
 
 
-def windowed_category_views_stream(events: DataFrame, table: StreamTable, checkpoint: str,
+VIEWS_SCHEMA = "window_start timestamp, window_end timestamp, category_id string, views long"
+HOURLY_SCHEMA = "hour_start timestamp, purchases long, revenue double"
+
+
+def windowed_category_views_stream(events: DataFrame, table: AppendLogTable, checkpoint: str,
                                    minutes: int = 10):
     """Views per category in fixed ``minutes`` windows of event time (late rows excluded)."""
     on_time = events.where(~is_late() & is_type(VIEW)).withWatermark("event_time", WATERMARK)
@@ -35,11 +39,8 @@ def windowed_category_views_stream(events: DataFrame, table: StreamTable, checkp
               .agg(F.count(F.lit(1)).alias("views"))
               .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                       "category_id", "views"))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch_id, lambda current: upsert(current, batch, ["window_start", "category_id"]))
-
-    return counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
+    return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda batch, batch_id: table.append(batch, batch_id)))
 
 
 def late_rows_stream(events: DataFrame, path: str, checkpoint: str):
@@ -51,31 +52,27 @@ def late_rows_stream(events: DataFrame, path: str, checkpoint: str):
 def stream_windowed_category_views(spark: SparkSession, folder: str) -> DataFrame:
     """Ten-minute view counts per category; rows over two hours late go to a side table."""
     base = work_path(spark, "stream_windowed_category_views")
-    table = StreamTable(spark, f"{base}/views",
-                        "window_start timestamp, window_end timestamp, category_id string, views long")
+    table = AppendLogTable(spark, f"{base}/views", VIEWS_SCHEMA, ["window_start", "category_id"])
     events = stream_parquet_table(spark, folder, BEHAVIOR_LOG)
     run_available(late_rows_stream(events, f"{base}/late", f"{base}/checkpoint_late"))
     run_available(windowed_category_views_stream(events, table, f"{base}/checkpoint"))
     return table.current()
 
 
-def hourly_revenue_stream(events: DataFrame, table: StreamTable, checkpoint: str):
+def hourly_revenue_stream(events: DataFrame, table: AppendLogTable, checkpoint: str):
     """Purchases and revenue per event-time hour, excluding late rows."""
     buys = events.where(is_type(PURCHASE) & ~is_late()).withWatermark("event_time", WATERMARK)
     hourly = (buys.groupBy(F.window("event_time", "1 hour"))
               .agg(F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("revenue"))
               .select(F.col("window.start").alias("hour_start"), "purchases", "revenue"))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch_id, lambda current: upsert(current, batch, ["hour_start"]))
-
-    return hourly.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
+    return (hourly.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda batch, batch_id: table.append(batch, batch_id)))
 
 
 def stream_hourly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly purchase count and revenue from the event stream."""
     base = work_path(spark, "stream_hourly_revenue")
-    table = StreamTable(spark, f"{base}/hourly", "hour_start timestamp, purchases long, revenue double")
+    table = AppendLogTable(spark, f"{base}/hourly", HOURLY_SCHEMA, ["hour_start"])
     run_available(hourly_revenue_stream(stream_parquet_table(spark, folder, BEHAVIOR_LOG), table,
                                         f"{base}/checkpoint"))
     return table.current()
