@@ -10,7 +10,12 @@ import pandas as pd
 import pytest
 
 from clickrank.plans import analytics, landed, models
-from tests.conftest import duck
+from tests.conftest import data_root, duck
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf_dir(request):
+    return os.path.join(data_root(), request.param)
 
 
 @pytest.fixture(scope="module")
