@@ -45,12 +45,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
-             max_iterations: int = 500) -> DataFrame:
+             max_iterations: int = 500, check_every: int = 5) -> DataFrame:
     """PageRank of a weighted directed graph: ``node, score`` (scores sum to 1).
 
     ``edges`` has ``src, dst, weight``.  Nodes are all ends of edges.  Mass of
     nodes without outgoing edges is spread evenly over all nodes.  Iterates
-    until the total absolute change is below ``tolerance``.
+    until the total absolute change between two iterations is below
+    ``tolerance`` (checked every ``check_every`` iterations).
+
+    Every iteration is one checkpointed job: the scores reference the previous
+    iteration's checkpoint only, so the plan stays one iteration deep, and the
+    mass of nodes without outgoing edges enters as a scalar subquery of the
+    same job.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -66,16 +72,18 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
     if n == 0:
         return spark.createDataFrame([], "node string, score double")
     scores = nodes.select("node", "has_out", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
-    for _ in range(max_iterations):
+    for iteration in range(1, max_iterations + 1):
         dangling = scores.where(~F.col("has_out")).agg(F.coalesce(F.sum("score"), F.lit(0.0)))
         incoming = (links.join(scores.select(F.col("node").alias("src"), "score"), "src")
                     .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("share")).alias("_in")))
-        base = F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling.scalar() / F.lit(n))
+        base = (F.lit((1.0 - damping) / n)
+                + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling.scalar() / F.lit(n)))
         updated = (scores.join(incoming, "node", "left")
                    .select("node", "has_out", base.alias("score"), F.col("score").alias("_old"))
                    .checkpoint(eager=True))
-        delta = updated.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
         scores = updated.drop("_old")
-        if delta is None or delta < tolerance:
-            break
+        if iteration % check_every == 0 or iteration == max_iterations:
+            delta = updated.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
+            if delta is None or delta < tolerance:
+                break
     return scores.select("node", "score")
