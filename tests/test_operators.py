@@ -184,3 +184,21 @@ def test_read_back_keeps_keys_with_only_other_cells(spark):
     assert rows["row_key_top2"]["key_number"] == 2 and rows["row_key_top2"]["category_id"] is None
     assert rows["row_key_top3"]["view_count"] == -7
     assert rows["row_key_top4"]["view_count"] is None
+
+
+PYTHON_NODES = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
+
+
+@pytest.mark.parametrize("module_name", ["landed", "store_log"])
+def test_landed_and_store_queries_stay_in_the_jvm(spark, sf_dir, capsys, module_name):
+    import inspect
+
+    from clickrank.plans import landed, store_log
+
+    module = {"landed": landed, "store_log": store_log}[module_name]
+    writers = {"dedup_behavior_log", "store_merge_puts", "external_store_export", "category_cells_publish_diff"}
+    for name, fn in inspect.getmembers(module, inspect.isfunction):
+        if fn.__module__ != module.__name__ or name.startswith("_") or name in writers or name in ("behavior", "merged_store"):
+            continue
+        plan = _plan(fn(spark, sf_dir), capsys)
+        assert not any(node in plan for node in PYTHON_NODES), name
