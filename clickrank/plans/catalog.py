@@ -14,6 +14,7 @@ QUERIES = {
     "area_ranking_cells": raw_reports.area_ranking_cells,
     "load_event_lines": raw_reports.load_event_lines_table,
     "quarantine_event_lines": raw_reports.quarantine_event_lines,
+    "quarantine_reason_summary": raw_reports.quarantine_reason_summary,
     "text_lines_roundtrip": raw_reports.text_lines_roundtrip,
     "incremental_category_funnel": raw_reports.incremental_category_funnel,
     "landed_category_top10": landed.landed_category_top10,

@@ -9,6 +9,7 @@ it to the cell store as a full refresh.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickrank.operators.reports import area_top_n, category_top_n
 from clickrank.session import work_path
@@ -164,3 +165,13 @@ def incremental_category_funnel(spark: SparkSession, folder: str) -> DataFrame:
     # A restart offers the same files again; they are recognised and not recounted.
     job.update(lines)
     return job.totals()
+
+
+def quarantine_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file and reason, the number of invalid lines and the first such line number.
+
+    Points at the producers that send bad lines; files without invalid lines are absent.
+    """
+    bad = quarantine_lines(parse_event_lines(event_lines(spark, folder), ("event_type", "address_name")))
+    return (bad.groupBy("file_name", "reason")
+            .agg(F.count(F.lit(1)).alias("lines"), F.min("line_no").alias("first_line_no")))

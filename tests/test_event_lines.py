@@ -222,3 +222,9 @@ def test_external_export_round_trip(spark, folder):
     exported = store_log.external_store_export(spark, folder)
     current = store_log.cell_upsert_latest(spark, folder).select(*exported.columns)
     assert spark_rows(exported) == spark_rows(current)
+
+
+def test_quarantine_reason_summary(spark, folder, ref):
+    bad = ref[ref["reason"].notna()]
+    expected = [(f, r, len(g), int(g["line_no"].min())) for (f, r), g in bad.groupby(["file_name", "reason"])]
+    assert spark_rows(raw_reports.quarantine_reason_summary(spark, folder)) == normalise(expected)
