@@ -419,14 +419,14 @@ def event_type_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of consecutive event-type pairs within sessions.
 
     Order: event time, arrival time, then event type with null first.  Pairs
-    are built per (session, day) and stitched across days, so a long session
+    are built per (session, hour) and stitched across hours, so a long session
     never has to be sorted in one task.
     """
     from clickrank.operators.sessions import consecutive_pairs
 
     rows = behavior(spark, folder).where(F.col("user_session").isNotNull())
     order = F.struct("event_time", "arrival_time", F.col("event_type").isNotNull(), "event_type")
-    pairs = consecutive_pairs(rows, "user_session", order, F.col("event_type"), utc_day())
+    pairs = consecutive_pairs(rows, "user_session", order, F.col("event_type"), utc_hour_start())
     return (pairs.groupBy(F.col("from_value").alias("from_type"), F.col("to_value").alias("to_type"))
             .agg(_count().alias("transitions")))
 

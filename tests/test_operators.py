@@ -202,3 +202,23 @@ def test_landed_and_store_queries_stay_in_the_jvm(spark, sf_dir, capsys, module_
             continue
         plan = _plan(fn(spark, sf_dir), capsys)
         assert not any(node in plan for node in PYTHON_NODES), name
+
+
+def test_consecutive_pairs_across_buckets(spark):
+    import datetime as dt
+
+    from clickrank.functions.events import utc_hour_start
+    from clickrank.operators.sessions import consecutive_pairs
+
+    # Made-up sessions: "s1" spans hours 0, 1 and 3 (hour 2 empty), "s2" has one row, "s3" two rows in one hour.
+    base = dt.datetime(2026, 10, 1, 0, 0, 0)
+    rows = [("s1", base + dt.timedelta(minutes=m), v) for m, v in
+            [(5, "a"), (50, "b"), (61, "c"), (119, "d"), (185, "e"), (190, "f")]]
+    rows += [("s2", base, "x"), ("s3", base, "p"), ("s3", base + dt.timedelta(minutes=1), "q")]
+    df = spark.createDataFrame(rows, "sess string, t timestamp, v string")
+    got = consecutive_pairs(df, "sess", F.struct("t", "v"), F.col("v"), utc_hour_start("t"), with_position=True)
+    expected = []
+    for sess in ("s1", "s2", "s3"):
+        seq = [v for s, _, v in sorted(r for r in rows if r[0] == sess)]
+        expected += [(sess, a, b, i + 1) for i, (a, b) in enumerate(zip(seq, seq[1:]))]
+    assert sorted(map(tuple, got.select("sess", "from_value", "to_value", "position").collect())) == sorted(expected)
