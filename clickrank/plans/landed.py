@@ -14,13 +14,15 @@ from clickrank.functions.areas import clean_area
 from clickrank.functions.events import (
     CART, PURCHASE, VIEW, is_type, type_flag, utc_day, utc_hour_start, utc_week_start,
 )
-from clickrank.operators.funnel import funnel_counts, step_column, viewed_only
+from clickrank.operators.funnel import funnel_by_joins, funnel_counts, step_column, viewed_only
 from clickrank.operators.ranking import collect_sorted, top_k, top_n_per_group
 from clickrank.operators.reports import (
-    area_order, area_top_n, area_view_counts, category_funnel, category_order, category_ranking,
-    category_top_n,
+    area_order, area_top_n, area_view_counts, category_funnel, category_order, category_ranking, category_top_n,
 )
+from clickrank.operators.sessions import consecutive_pairs, gap_sessions as sessionize
+from clickrank.plans.raw_reports import event_lines
 from clickrank.session import work_path
+from clickrank.sources.event_lines import parse_event_lines, valid_for_category
 from clickrank.tables import BEHAVIOR_LOG, read_table
 
 EVENT_FIELDS = ("event_time", "event_type", "product_id", "category_id", "category_code", "brand",
@@ -120,8 +122,6 @@ def category_conversion_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def combined_sources_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Category funnel over the landed log plus the valid raw JSON lines."""
-    from clickrank.plans.raw_reports import event_lines
-    from clickrank.sources.event_lines import parse_event_lines, valid_for_category
 
     landed = behavior(spark, folder).select("category_id", "event_type")
     raw = (valid_for_category(parse_event_lines(event_lines(spark, folder), ("event_type", "category_id")))
@@ -410,7 +410,6 @@ def view_to_purchase_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 def gap_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions rebuilt from 30-minute inactivity gaps per shopper."""
-    from clickrank.operators.sessions import gap_sessions as sessionize
 
     return sessionize(behavior(spark, folder), counts={"purchases": type_flag(PURCHASE)})
 
@@ -422,7 +421,6 @@ def event_type_transitions(spark: SparkSession, folder: str) -> DataFrame:
     are built per (session, hour) and stitched across hours, so a long session
     never has to be sorted in one task.
     """
-    from clickrank.operators.sessions import consecutive_pairs
 
     rows = behavior(spark, folder).where(F.col("user_session").isNotNull())
     order = F.struct("event_time", "arrival_time", F.col("event_type").isNotNull(), "event_type")
@@ -469,6 +467,5 @@ def funnel_left_join(spark: SparkSession, folder: str) -> DataFrame:
     Categories without views are dropped; null ids match each other; missing
     counts become 0.  Gives the same rows as the single-aggregation funnel.
     """
-    from clickrank.operators.funnel import funnel_by_joins
 
     return funnel_by_joins(behavior(spark, folder))

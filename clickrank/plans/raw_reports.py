@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from clickrank.operators.reports import area_top_n, category_top_n
 from clickrank.session import work_path
 from clickrank.sinks import store
+from clickrank.sinks.incremental import IncrementalFunnel
 from clickrank.sources.event_lines import (
-    EVENT_COLUMNS, INVALID_FOR_AREA, INVALID_FOR_CATEGORY, check_strict, compact_parse,
-    parse_event_lines, quarantine_lines, valid_for_area, valid_for_category,
+    EVENT_COLUMNS, INVALID_FOR_AREA, INVALID_FOR_CATEGORY, check_strict, compact_parse, parse_event_lines,
+    quarantine_lines, valid_for_area, valid_for_category,
 )
+from clickrank.sources.lines import read_text_lines, write_text_files
 from clickrank.tables import EVENT_LINES, read_table
 
 
@@ -148,7 +150,6 @@ def quarantine_event_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_lines_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the landed lines out as text files, then scan the folder back line by line."""
-    from clickrank.sources.lines import read_text_lines, write_text_files
 
     landing = work_path(spark, "landing")
     write_text_files(event_lines(spark, folder), landing)
@@ -157,7 +158,6 @@ def text_lines_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_category_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Category totals kept by the incremental job; the files are offered twice, counted once."""
-    from clickrank.sinks.incremental import IncrementalFunnel
 
     job = IncrementalFunnel(spark, work_path(spark, "incremental_funnel"))
     lines = event_lines(spark, folder)

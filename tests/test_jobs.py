@@ -66,3 +66,12 @@ def test_query_command_writes_result(spark, small_dir):
     out = os.path.join(tempfile.mkdtemp(prefix="job-"), "result")
     assert main(["query", "landed_category_top10", "--tables", small_dir, "--out", out]) == 0
     assert spark_rows(spark.read.parquet(out)) == spark_rows(landed.landed_category_top10(spark, small_dir))
+
+
+def test_awkward_file_names_round_trip(spark):
+    folder = tempfile.mkdtemp(prefix="names-")
+    names = ["a b.json", "a+b.json", "p%41.json", "dt=2026-10-01/x.json", "ünï.json"]
+    rows = [(n, i + 1, f"line {i}") for n in names for i in range(2)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    assert write_text_files(lines, folder) == (5, 10)
+    assert spark_rows(read_numbered_lines(spark, folder)) == spark_rows(lines)
