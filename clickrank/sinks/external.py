@@ -7,8 +7,9 @@ executor loss re-puts the same cells with the same values and the store ends
 up the same.
 
 :class:`FileCellClient` is a client for stores reachable as a file system: each
-task writes its puts as JSON lines to a file named after its partition, so a
-retried task replaces its own file.
+task writes its puts as JSON lines to a file named after its partition, under a
+temporary name renamed into place at the end, so a retried task replaces its
+own file and two attempts never mix their lines.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from clickrank.sinks.fs import open_filesystem
+from clickrank.sinks.fs import AtomicFile, open_filesystem, task_attempt
 from clickrank.sinks.store import CELL_COLUMNS
 
 
@@ -53,12 +54,10 @@ class FileCellClient:
     def __init__(self, folder: str):
         from pyspark import TaskContext
 
-
         context = TaskContext.get()
         part = context.partitionId() if context else 0
-        self.fs, root = open_filesystem(folder)
-        self.fs.create_dir(root, recursive=True)
-        self.stream = self.fs.open_output_stream(f"{root.rstrip('/')}/part-{part:05d}.json")
+        filesystem, root = open_filesystem(folder)
+        self.stream = AtomicFile(filesystem, f"{root.rstrip('/')}/part-{part:05d}.json", task_attempt())
 
     def put(self, batch: list[dict]) -> None:
         payload = "".join(json.dumps(cell, ensure_ascii=False) + "\n" for cell in batch)
