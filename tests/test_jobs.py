@@ -12,7 +12,7 @@ from clickrank.plans import raw_reports
 from clickrank.sinks import store
 from clickrank.sources.event_lines import InvalidLineError
 from clickrank.sources.lines import read_numbered_lines, write_text_files
-from tests.conftest import spark_rows
+from tests.conftest import normalise, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -75,3 +75,22 @@ def test_awkward_file_names_round_trip(spark):
     lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
     assert write_text_files(lines, folder) == (5, 10)
     assert spark_rows(read_numbered_lines(spark, folder)) == spark_rows(lines)
+
+
+def test_numbered_lines_across_file_splits(spark):
+    folder = tempfile.mkdtemp(prefix="splits-")
+    # Made-up files of varied line lengths, large enough to be read in several splits.
+    expected = []
+    for f in range(3):
+        lines = [("x" * ((i * 37 + f) % 300)) + f"|{f}|{i}" for i in range(1500)]
+        lines[3] = ""
+        with open(os.path.join(folder, f"f{f}.json"), "w") as handle:
+            handle.write("\n".join(lines) + "\n")
+        expected += [(f"f{f}.json", i + 1, line) for i, line in enumerate(lines)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
+    try:
+        got = read_numbered_lines(spark, folder)
+        assert got.select("file_name").count() == len(expected)
+        assert spark_rows(got) == normalise(expected)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
