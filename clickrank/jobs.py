@@ -3,6 +3,7 @@
     category-top10 INPUT --store DIR [--quarantine DIR] [--strict] [--as-written] [-n 10]
     area-top3      INPUT --store DIR [--quarantine DIR] [--strict] [--as-written] [-n 3] [--sep S]
     load-events    INPUT --out DIR [--strict]
+    funnel-update  INPUT --state DIR               (count newly landed files once into running totals)
     query          NAME --tables DIR --out DIR     (any query of clickrank.plans.catalog)
 
 INPUT is a folder (or glob) of JSON-lines files.  The reports publish their
@@ -20,6 +21,7 @@ import sys
 from clickrank.plans.catalog import QUERIES
 from clickrank.plans.raw_reports import run_area_report, run_category_report, run_load
 from clickrank.session import build_session
+from clickrank.sinks.incremental import IncrementalFunnel
 from clickrank.sources.lines import read_numbered_lines
 
 
@@ -41,6 +43,9 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("input")
     p.add_argument("--out", required=True)
     p.add_argument("--strict", action="store_true")
+    p = sub.add_parser("funnel-update")
+    p.add_argument("input")
+    p.add_argument("--state", required=True)
     p = sub.add_parser("query")
     p.add_argument("name", choices=sorted(QUERIES))
     p.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
@@ -55,6 +60,11 @@ def main(argv: list[str] | None = None) -> int:
         QUERIES[args.name](spark, args.tables).write.mode("errorifexists").parquet(args.out)
         return 0
     lines = read_numbered_lines(spark, args.input)
+    if args.job == "funnel-update":
+        job = IncrementalFunnel(spark, args.state)
+        job.update(lines)
+        job.totals().orderBy("category_id").show(50, truncate=False)
+        return 0
     if args.job == "category-top10":
         ranking = run_category_report(lines, args.store, args.quarantine, strict=args.strict, n=args.n,
                                       as_written=args.as_written)

@@ -94,3 +94,14 @@ def test_numbered_lines_across_file_splits(spark):
         assert spark_rows(got) == normalise(expected)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_funnel_update_counts_each_file_once(spark, small_dir, landing):
+    from clickrank.plans import raw_reports
+    from clickrank.sinks.incremental import IncrementalFunnel
+
+    state = os.path.join(tempfile.mkdtemp(prefix="job-"), "state")
+    assert main(["funnel-update", landing, "--state", state]) == 0
+    assert main(["funnel-update", landing, "--state", state]) == 0
+    totals = IncrementalFunnel(spark, state).totals()
+    assert spark_rows(totals) == spark_rows(raw_reports.incremental_category_funnel(spark, small_dir))
