@@ -14,6 +14,7 @@ from clickrank.functions.areas import clean_area
 from clickrank.functions.events import (
     CART, PURCHASE, VIEW, is_type, type_flag, utc_day, utc_hour_start, utc_week_start,
 )
+from clickrank.operators.baskets import frequent_pairs
 from clickrank.operators.funnel import funnel_by_joins, funnel_counts, step_column, viewed_only
 from clickrank.operators.ranking import collect_sorted, top_k, top_n_per_group
 from clickrank.operators.reports import (
@@ -429,21 +430,16 @@ def event_type_transitions(spark: SparkSession, folder: str) -> DataFrame:
             .agg(_count().alias("transitions")))
 
 
-def bought_together_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def bought_together_pairs(spark: SparkSession, folder: str, max_basket: int = 100) -> DataFrame:
     """Product pairs bought together in at least two sessions.
 
-    Products bought in fewer than two sessions cannot be part of such a pair,
-    so they are removed before the per-session pairing.
+    Exact, without pairing products inside baskets of more than ``max_basket``
+    products (see :mod:`clickrank.operators.baskets`).
     """
     baskets = (behavior(spark, folder)
                .where(is_type(PURCHASE) & F.col("user_session").isNotNull() & F.col("product_id").isNotNull())
-               .select("user_session", "product_id").distinct())
-    frequent = baskets.groupBy("product_id").agg(_count().alias("_s")).where(F.col("_s") >= 2).select("product_id")
-    kept = baskets.join(frequent, "product_id", "left_semi")
-    a, b = kept.alias("a"), kept.alias("b")
-    pairs = a.join(b, (F.col("a.user_session") == F.col("b.user_session")) & (F.col("a.product_id") < F.col("b.product_id")))
-    return (pairs.groupBy(F.col("a.product_id").alias("product_a"), F.col("b.product_id").alias("product_b"))
-            .agg(_count().alias("sessions")).where(F.col("sessions") >= 2))
+               .select(F.col("user_session").alias("basket"), "product_id").distinct())
+    return frequent_pairs(baskets, min_support=2, max_basket=max_basket)
 
 
 def area_daily_top3(spark: SparkSession, folder: str) -> DataFrame:
