@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.functions.events import PURCHASE, VIEW, is_type
-from clickrank.operators.sessions import merge_intervals
+from clickrank.operators.sessions import local_sessions, merge_intervals
 from clickrank.session import work_path
 from clickrank.streaming.tables import AppendLogTable, StreamTable, run_available, stream_parquet_table
 from clickrank.tables import BEHAVIOR_LOG
@@ -120,8 +120,9 @@ class SessionState:
         arrived = batch.agg(F.max("arrival_time")).first()[0]
         previous = self.progress.current().first()
         newest = max([t for t in (arrived, previous[0] if previous else None) if t is not None], default=None)
-        intervals = rows.select("user_id", F.col("event_time").alias("session_start"),
-                                F.col("event_time").alias("session_end"), F.lit(1).cast("long").alias("events"))
+        # Summarise the batch per (user, hour) first, so a heavy user's rows are not sorted in one task.
+        intervals = local_sessions(rows, "user_id", "event_time", SESSION_GAP_SECONDS).select(
+            "user_id", "session_start", "session_end", F.col("events").cast("long").alias("events"))
         merged = merge_intervals(self.open.current().unionByName(intervals), "user_id", SESSION_GAP_SECONDS)
         merged = merged.select("user_id", "session_start", "session_end", F.col("events").cast("long")).persist()
         if newest is not None:
