@@ -16,8 +16,8 @@ from clickrank.session import work_path
 from clickrank.sinks import store
 from clickrank.sinks.incremental import IncrementalFunnel
 from clickrank.sources.event_lines import (
-    EVENT_COLUMNS, INVALID_FOR_AREA, INVALID_FOR_CATEGORY, check_strict, compact_parse, parse_event_lines,
-    quarantine_lines, valid_for_area, valid_for_category,
+    EVENT_COLUMNS, INVALID_FOR_AREA, INVALID_FOR_CATEGORY, NO_ADDRESS, InvalidLineError, check_strict,
+    compact_parse, parse_event_lines, quarantine_lines, valid_for_area, valid_for_category,
 )
 from clickrank.sources.lines import read_text_lines, write_text_files
 from clickrank.tables import EVENT_LINES, read_table
@@ -119,21 +119,42 @@ def area_ranking_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_load(lines: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
-    """Write typed events to ``<out>/events`` and invalid lines to ``<out>/quarantine``.
-
-    In strict mode the first invalid line fails the job before anything is written.
-    Returns the written events.
+    """Write typed events to ``<out>/kind=events`` and invalid lines to ``<out>/kind=quarantine``.
+
+    One pass and one write: every line is parsed once and tagged with the
+    tables it belongs to (a line without an address is both loaded and
+    quarantined, since only the area report rejects it), then the tagged rows
+    are written partitioned by table.  In strict mode the first line that
+    cannot be loaded fails the write itself, so no output is committed.
+    Returns the events.
     """
     spark = lines.sparkSession
-    parsed = parse_event_lines(lines).persist()
+    parsed = parse_event_lines(lines)
+    loaded = F.col("reason").isNull() | (F.col("reason") == NO_ADDRESS)
+    reason = F.col("reason")
+    if strict:
+        message = F.concat(F.lit("invalid event line ("), reason, F.lit(") at "), F.col("file_name"),
+                           F.lit(":"), F.col("line_no").cast("string"))
+        reason = F.when(~loaded, F.raise_error(message).cast("string")).otherwise(reason)
+    tables = F.filter(F.array(F.when(loaded, F.lit("events")), F.when(F.col("reason").isNotNull(), F.lit("quarantine"))),
+                      lambda t: t.isNotNull())
+    tagged = parsed.select(*EVENT_COLUMNS, F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+                           reason.alias("reason"), F.explode(tables).alias("kind"))
     try:
-        if strict:
-            check_strict(parsed, INVALID_FOR_CATEGORY)
-        quarantine_lines(parsed).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-        valid_for_category(parsed).select(*EVENT_COLUMNS).write.mode("errorifexists").parquet(f"{out_dir}/events")
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(f"{out_dir}/events")
+        tagged.write.mode("errorifexists").partitionBy("kind").parquet(out_dir)
+    except Exception as exc:
+        if strict and "invalid event line" in str(exc):
+            detail = str(exc)[str(exc).index("invalid event line"):].split("\n")[0]
+            raise InvalidLineError(detail) from None
+        raise
+    return read_loaded(spark, out_dir)
+
+
+def read_loaded(spark: SparkSession, out_dir: str, table: str = "events") -> DataFrame:
+    """A table written by :func:`run_load`: ``events`` or ``quarantine`` (empty if it has no rows)."""
+    columns = EVENT_COLUMNS if table == "events" else ("file_name", "line_no", "line", "reason")
+    written = spark.read.parquet(out_dir)
+    return written.where(F.col("kind") == F.lit(table)).select(*columns)
 
 
 def load_event_lines_table(spark: SparkSession, folder: str) -> DataFrame:

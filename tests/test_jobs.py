@@ -57,7 +57,16 @@ def test_load_job_strict(spark, landing):
     out = tempfile.mkdtemp(prefix="job-")
     with pytest.raises(InvalidLineError):
         main(["load-events", landing, "--out", f"{out}/load", "--strict"])
-    assert not os.path.exists(f"{out}/load/events")
+    assert not os.path.exists(f"{out}/load/_SUCCESS")
+    assert not os.path.exists(f"{out}/load/kind=events")
+
+
+def test_load_job_writes_events_and_quarantine(spark, small_dir, landing):
+    out = os.path.join(tempfile.mkdtemp(prefix="job-"), "load")
+    assert main(["load-events", landing, "--out", out]) == 0
+    assert spark_rows(raw_reports.read_loaded(spark, out)) == spark_rows(raw_reports.load_event_lines_table(spark, small_dir))
+    assert spark_rows(raw_reports.read_loaded(spark, out, "quarantine")) == spark_rows(
+        raw_reports.quarantine_event_lines(spark, small_dir))
 
 
 def test_query_command_writes_result(spark, small_dir):
