@@ -19,6 +19,18 @@ CELL_KEY = ("table_name", "row_key", "family", "qualifier")
 DELETE = "delete"
 
 
+def keyed_upsert(rows: DataFrame, keys, seq: str, values) -> DataFrame:
+    """One row per key holding the ``values`` of its row with the largest ``seq`` (a later put wins).
+
+    ``seq`` must order the writes to a key (a sequence number, or a struct of
+    time and tie-breakers).  The winner is taken with ``max_by`` inside a hash
+    aggregation, so it is combined map-side and does not depend on row order.
+    """
+    keys, values = list(keys), list(values)
+    winner = F.max_by(F.struct(*values), F.col(seq))
+    return rows.groupBy(*keys).agg(winner.alias("_w")).select(*keys, *[F.col(f"_w.{v}").alias(v) for v in values])
+
+
 def versions_from_store(cells: DataFrame) -> DataFrame:
     """Stored cells as versions: time ``version_time``, not a mutation, no put id."""
     return cells.select(*CELL_KEY, F.lit("put").alias("op"), "value",
@@ -34,10 +46,8 @@ def versions_from_puts(puts: DataFrame) -> DataFrame:
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """The winning version per cell (deletes included, as tombstones)."""
-    order = F.struct("ts", "is_mutation", F.coalesce("put_id", F.lit(-(2 ** 63))))
-    winner = F.max_by(F.struct("op", "value", "ts", "is_mutation", "put_id"), order)
-    return (versions.groupBy(*CELL_KEY).agg(winner.alias("_w"))
-            .select(*CELL_KEY, "_w.op", "_w.value", "_w.ts", "_w.is_mutation", "_w.put_id"))
+    ordered = versions.withColumn("_order", F.struct("ts", "is_mutation", F.coalesce("put_id", F.lit(-(2 ** 63)))))
+    return keyed_upsert(ordered, CELL_KEY, "_order", ["op", "value", "ts", "is_mutation", "put_id"])
 
 
 def live_cells(latest: DataFrame) -> DataFrame:

@@ -222,3 +222,13 @@ def test_consecutive_pairs_across_buckets(spark):
         seq = [v for s, _, v in sorted(r for r in rows if r[0] == sess)]
         expected += [(sess, a, b, i + 1) for i, (a, b) in enumerate(zip(seq, seq[1:]))]
     assert sorted(map(tuple, got.select("sess", "from_value", "to_value", "position").collect())) == sorted(expected)
+
+
+def test_keyed_upsert_later_put_wins(spark):
+    from clickrank.operators.cells import keyed_upsert
+
+    # Made-up puts to one cell and one other cell, in scrambled order.
+    rows = spark.createDataFrame([("k", "q", 2, "b"), ("k", "q", 1, "a"), ("k", "r", 1, "x")],
+                                 "row_key string, qualifier string, seq long, value string").repartition(3)
+    got = sorted(map(tuple, keyed_upsert(rows, ["row_key", "qualifier"], "seq", ["value"]).collect()))
+    assert got == [("k", "q", "b"), ("k", "r", "x")]
