@@ -4,9 +4,9 @@ Rankings are published as cells ``row_key, family, qualifier, value`` (all
 text, UTF-8).  A table lives in ``<store>/<table>/``:
 
 * each publish writes a complete new version to ``<table>/<version>/``;
-* only after that write has committed is the version recorded by appending
-  one row to ``<table>/_commits`` (Spark commits the row atomically);
-* readers take the newest recorded version.
+* only after that write has committed is the version recorded by writing a
+  one-row file to ``<table>/_commits/version=<version>`` (committed atomically by Spark);
+* readers take the newest recorded version, found from the file listing alone.
 
 So a publish is a full refresh (cells of earlier runs are not visible), a
 failed run leaves the previous contents readable, and nothing is dropped
@@ -76,29 +76,39 @@ def _version() -> str:
 def commit_version(frames: Mapping[str, DataFrame], base: str, note: str = "") -> str:
     """Write each frame to ``<base>/<version>/<name>``, then record the version as current.
 
-    The record is one row appended to ``<base>/_commits`` after every frame has
-    been written, so readers never see a half-written version.
+    The record is a one-row file written to ``<base>/_commits/version=<version>``
+    after every frame has been written, so readers never see a half-written
+    version.  Version names sort by commit time.
     """
     version = _version()
     spark = None
     for name, frame in frames.items():
         spark = frame.sparkSession
         frame.write.mode("errorifexists").parquet(f"{base}/{version}/{name}")
-    (spark.createDataFrame([(version, note)], "version string, note string")
+    (spark.createDataFrame([(note,)], "note string")
      .withColumn("committed_at", F.current_timestamp())
-     .coalesce(1).write.mode("append").parquet(f"{base}/_commits"))
+     .coalesce(1).write.mode("errorifexists").parquet(f"{base}/_commits/version={version}"))
     return version
 
 
 def current_commit(spark: SparkSession, base: str):
-    """The newest commit row (``version``, ``note``) under ``base``, or None."""
+    """The newest commit (``version``, ``note``) under ``base``, or None.
+
+    The newest version is found from the file listing of ``_commits`` alone;
+    only that commit's one-row file is read.
+    """
     try:
-        commits = spark.read.parquet(f"{base}/_commits")
+        files = spark.read.parquet(f"{base}/_commits").inputFiles()
     except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
             return None
         raise
-    return commits.orderBy(F.desc("version")).select("version", "note").first()
+    versions = [part[len("version="):] for path in files for part in path.split("/") if part.startswith("version=")]
+    if not versions:
+        return None
+    version = max(versions)
+    note = spark.read.parquet(f"{base}/_commits/version={version}").first()["note"]
+    return {"version": version, "note": note}
 
 
 def publish_table(cells: DataFrame, store: str, table: str, columns=CELL_COLUMNS) -> str:
