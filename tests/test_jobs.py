@@ -114,3 +114,13 @@ def test_funnel_update_counts_each_file_once(spark, small_dir, landing):
     assert main(["funnel-update", landing, "--state", state]) == 0
     totals = IncrementalFunnel(spark, state).totals()
     assert spark_rows(totals) == spark_rows(raw_reports.incremental_category_funnel(spark, small_dir))
+
+
+def test_area_strict_mode_fails_and_keeps_old_table(spark, landing):
+    out = tempfile.mkdtemp(prefix="job-")
+    main(["area-top3", landing, "--store", f"{out}/store"])
+    before = spark_rows(store.read_table(spark, f"{out}/store", store.TOP3_TABLE))
+    # The sample landing folder holds lines without an address, which strict mode refuses.
+    with pytest.raises(InvalidLineError):
+        main(["area-top3", landing, "--store", f"{out}/store", "--strict"])
+    assert spark_rows(store.read_table(spark, f"{out}/store", store.TOP3_TABLE)) == before
