@@ -377,7 +377,8 @@ def session_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(is_type(PURCHASE)).alias("purchases"),
         F.coalesce(F.sum(F.when(is_type(PURCHASE), F.col("price"))), F.lit(0.0)).alias("revenue"))
     duration = (F.unix_micros("end_time") - F.unix_micros("start_time")) / F.lit(1e6)
-    return agg.select("user_session", "users", "start_time", "end_time", duration.cast("double").alias("duration_seconds"),
+    return agg.select("user_session", "users", "start_time", "end_time",
+                      duration.cast("double").alias("duration_seconds"),
                       "events", "products", "purchases", "revenue")
 
 

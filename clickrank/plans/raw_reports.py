@@ -136,7 +136,8 @@ def run_load(lines: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
         message = F.concat(F.lit("invalid event line ("), reason, F.lit(") at "), F.col("file_name"),
                            F.lit(":"), F.col("line_no").cast("string"))
         reason = F.when(~loaded, F.raise_error(message).cast("string")).otherwise(reason)
-    tables = F.filter(F.array(F.when(loaded, F.lit("events")), F.when(F.col("reason").isNotNull(), F.lit("quarantine"))),
+    tables = F.filter(F.array(F.when(loaded, F.lit("events")),
+                              F.when(F.col("reason").isNotNull(), F.lit("quarantine"))),
                       lambda t: t.isNotNull())
     tagged = parsed.select(*EVENT_COLUMNS, F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
                            reason.alias("reason"), F.explode(tables).alias("kind"))

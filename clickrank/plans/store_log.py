@@ -66,4 +66,5 @@ def external_store_export(spark: SparkSession, folder: str) -> DataFrame:
     target = work_path(spark, "external_store")
     cells = cell_upsert_latest(spark, folder)
     put_partitions(cells, lambda: FileCellClient(target))
-    return spark.read.schema("table_name string, row_key string, family string, qualifier string, value string").json(target)
+    schema = "table_name string, row_key string, family string, qualifier string, value string"
+    return spark.read.schema(schema).json(target)

@@ -109,7 +109,8 @@ class SessionState:
         """All sessions so far: closed ones plus those still open (``session_end`` = last event + gap)."""
         both = self.closed().unionByName(self.open.current())
         return both.select("user_id", "session_start",
-                           (F.col("session_end") + F.make_interval(secs=F.lit(SESSION_GAP_SECONDS))).alias("session_end"),
+                           (F.col("session_end") + F.make_interval(secs=F.lit(SESSION_GAP_SECONDS)))
+                           .alias("session_end"),
                            "events")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -133,7 +134,8 @@ class SessionState:
         merged.where(done).write.mode("overwrite").parquet(f"{self.base}/closed/batch={batch_id}")
         self.open.apply(batch_id, lambda current: merged.where(~done))
         if newest is not None:
-            self.progress.apply(batch_id, lambda current: self.spark.createDataFrame([(newest,)], "max_arrival timestamp"))
+            latest = self.spark.createDataFrame([(newest,)], "max_arrival timestamp")
+            self.progress.apply(batch_id, lambda current: latest)
         merged.unpersist()
 
 
