@@ -11,7 +11,7 @@ from clickrank.operators.cells import latest_versions, live_cells, versions_from
 from clickrank.operators.reports import area_top_n, category_top_n
 
 NBSP = "\u00a0"
-SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
 # Made-up event values, including odd ones: other case, padding, nulls, NBSP in areas.
 event_types = st.sampled_from(["view", "cart", "purchase", "remove_from_cart", "View", " view", None])
