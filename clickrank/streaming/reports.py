@@ -26,7 +26,8 @@ def category_funnel_stream(events: DataFrame, totals: StreamTable, checkpoint: s
         *[F.count_if(is_type(s)).alias(step_column(s)) for s in FUNNEL_STEPS])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        totals.apply(batch_id, lambda current: upsert(current, batch, ["category_id"]))
+        if not batch.isEmpty():
+            totals.apply(batch_id, lambda current: upsert(current, batch, ["category_id"]))
 
     return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(sink))
@@ -50,6 +51,8 @@ def area_top3_stream(events: DataFrame, counts: StreamTable, ranking: StreamTabl
                .agg(F.count(F.lit(1)).alias("view_count")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         batch = batch.persist()
         if counts.apply(batch_id, lambda current: upsert(current, batch, ["area", "product_id"])):
             changed = batch.select("area").distinct()

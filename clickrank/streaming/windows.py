@@ -115,7 +115,7 @@ class SessionState:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         last = self.open.last_batch()
-        if last is not None and batch_id <= last:
+        if (last is not None and batch_id <= last) or batch.isEmpty():
             return
         rows = batch.where(~is_late())
         arrived = batch.agg(F.max("arrival_time")).first()[0]
