@@ -1,0 +1,42 @@
+"""Connected components by alternating star operations."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickrank.session import checkpoint_dir
+
+
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """``node, root`` for every node of ``links`` (``a, b``): the smallest node it is connected to.
+
+    Large-star links each node's larger neighbours to its smallest one,
+    small-star does the same for its smaller neighbours.  Both keep what is
+    connected and end, after a number of rounds that grows with the logarithm of
+    the longest path, in one star per component.  Neighbour minima are combined
+    in each task before the shuffle, and no neighbourhood is ever gathered.
+    """
+    checkpoint_dir(links.sparkSession)
+    low, high = F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")
+    edges = links.select(low, high).where("low < high").distinct().checkpoint()
+
+    def mark(frame: DataFrame) -> tuple:
+        return frame.agg(F.count(F.lit(1)), F.sum(F.xxhash64("low", "high").cast("decimal(38,0)"))).first()
+
+    before = mark(edges)
+    while True:
+        both = edges.union(edges.select("high", "low")).toDF("node", "other")
+        smallest = both.groupBy("node").agg(F.min("other").alias("m")).select("node", F.least("node", "m").alias("m"))
+        large = (both.where("other > node").join(smallest, "node")
+                 .select(F.col("m").alias("low"), F.col("other").alias("high")).distinct())
+        under = large.groupBy("high").agg(F.min("low").alias("m"))
+        joined = large.join(under, "high")
+        edges = (joined.select(F.col("m").alias("low"), F.explode(F.array("low", "high")).alias("high"))
+                 .where("low < high").distinct().checkpoint())
+        after = mark(edges)
+        if after == before:
+            break
+        before = after
+    roots = edges.select("low").distinct().select(F.col("low").alias("node"), F.col("low").alias("root"))
+    return roots.union(edges.select(F.col("high").alias("node"), F.col("low").alias("root")))
