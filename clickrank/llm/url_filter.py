@@ -32,7 +32,11 @@ UNWANTED_SITES = ("free-bets", "casino-win", "online-casino", "poker-bonus", "sl
 ORDINARY_SITES = ("daily-news", "city-library", "open-science", "history-museum", "garden-notes", "river-school",
                   "weather-report", "recipes", "travel-diary", "health-advice", "local-theatre", "math-lessons",
                   "music-review", "code-journal", "bird-watching", "book-club", "the-press", "research-archive",
-                  "sports-results", "family-doctor")
+                  "sports-results", "family-doctor", "herald", "tribune", "gazette", "observer", "university", "institute",
+                  "college", "parliament", "embassy", "hospital", "orchestra", "cathedral", "observatory", "botanica",
+                  "northshore", "riverton", "thornbury", "oakfield", "westminster", "hertha", "theater", "thesaurus",
+                  "athena", "ethnology", "methods", "weather", "brothers", "southern", "nothing", "anthology", "tinted",
+                  "station", "nation", "motion", "printing", "blending", "landing", "stories", "letters", "winter")
 
 
 class Rule(NamedTuple):
@@ -50,7 +54,10 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """A small labelled table (``url, unwanted``): both kinds of sites under the same prefixes, endings and paths."""
+    """A small labelled table (``url, unwanted``): both kinds of sites under the same endings and paths.
+
+    Ordinary sites are the larger part, so an address that looks like neither is allowed.
+    """
     def urls(sites: Sequence[str], unwanted: float) -> DataFrame:
         return spark.createDataFrame([(site, unwanted) for site in sites], "site string, unwanted double")
 
