@@ -11,8 +11,7 @@ fields are all strings.  This gives the rules the reports need:
   missing key or JSON null gives null.
 
 A line that is empty, cut short, an array, the literal ``null`` or anything
-other than one JSON object yields a null struct or a filled corrupt-record
-field; :func:`is_json_object` folds both into one flag.
+other than exactly one JSON object yields a null struct.
 """
 
 from __future__ import annotations
@@ -27,31 +26,33 @@ EVENT_TEXT_FIELDS = (
     "brand", "price", "user_id", "user_session", "address_name",
 )
 
-CORRUPT_FIELD = "_corrupt_line"
-
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
     "allowSingleQuotes": "true",
     "allowNonNumericNumbers": "false",
     "allowUnquotedFieldNames": "false",
 }
 
 
-def text_schema(fields=EVENT_TEXT_FIELDS) -> T.StructType:
-    return T.StructType([T.StructField(f, T.StringType(), True) for f in fields]
-                        + [T.StructField(CORRUPT_FIELD, T.StringType(), True)])
+# A second object put behind the line: it is read only if the line before it was one whole object.
+_END = "_end_of_line"
 
 
 def parse_json_object(line: Column | str, fields=EVENT_TEXT_FIELDS) -> Column:
-    """The line parsed into a struct of the named text fields plus the corrupt-line field.
+    """The line parsed into a struct of the named text fields, or null if it is not exactly one JSON object.
 
-    The struct is null for an empty line; see :func:`is_json_object`.
+    The line is read as the first element of an array that ends with a marker
+    object, so text behind the object, a second object or an unclosed one
+    leaves an array of another shape.
     """
     c = F.col(line) if isinstance(line, str) else line
-    return F.from_json(c, text_schema(fields), JSON_OPTIONS)
+    item = T.StructType([T.StructField(f, T.StringType()) for f in (*fields, _END)])
+    array = F.from_json(F.concat(F.lit("["), c, F.lit(f',{{"{_END}":"1"}}]')), T.ArrayType(item), JSON_OPTIONS)
+    whole = F.transform(F.array(array), lambda items: F.when(
+        (F.size(items) == 2) & (F.get(items, F.lit(1))[_END] == "1"), F.get(items, F.lit(0))))
+    return whole[0]
 
 
 def is_json_object(parsed: Column) -> Column:
     """True only when the parsed line was exactly one JSON object."""
-    return parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull()
+    return parsed.isNotNull()

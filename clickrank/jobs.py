@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "query":
         QUERIES[args.name](spark, args.tables).write.mode("errorifexists").parquet(args.out)
         return 0
-    lines = read_numbered_lines(spark, args.input)
+    lines = read_numbered_lines(spark, args.input, full_names=args.job == "funnel-update")
     if args.job == "funnel-update":
         job = IncrementalFunnel(spark, args.state)
         job.update(lines)

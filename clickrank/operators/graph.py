@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickrank.session import checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node id reachable from each node: ``node, component``.
 
     ``nodes`` has column ``node``; ``edges`` has ``src, dst`` (treated as
@@ -26,7 +26,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     both = (edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             .where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True))
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
-    for _ in range(max_iterations):
+    while True:
         from_neighbours = (both.join(labels.withColumnRenamed("node", "src"), "src")
                            .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("nlabel")))
         proposed = (labels.join(from_neighbours, "node", "left")
@@ -40,8 +40,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped
         if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+            return labels.select("node", F.col("label").alias("component"))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
@@ -85,5 +84,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
         if iteration % check_every == 0 or iteration == max_iterations:
             delta = updated.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
             if delta is None or delta < tolerance:
-                break
-    return scores.select("node", "score")
+                return scores.select("node", "score")
+    raise RuntimeError(f"PageRank still changes by {delta} after {max_iterations} iterations")

@@ -453,9 +453,18 @@ def area_daily_top3(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_event_sample(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
-    """Reproducible sample with a fixed fraction per exact event type."""
+    """Reproducible sample with a fixed fraction per exact event type.
+
+    Each row is kept or not by a hash of the seed and its place (file and row
+    number), so the sample does not depend on how the scan is split.
+    """
     fractions = {VIEW: 0.01, CART: 0.05, "remove_from_cart": 0.05, PURCHASE: 0.2}
-    return behavior(spark, folder).sampleBy("event_type", fractions, seed)
+    rows = behavior(spark, folder)
+    place = F.xxhash64(F.lit(seed), F.element_at(F.split("_metadata.file_path", "/"), -1), "_metadata.row_index")
+    chance = F.lit(0.0)
+    for event_type, fraction in fractions.items():
+        chance = F.when(F.col("event_type") == event_type, fraction).otherwise(chance)
+    return rows.where(F.pmod(place, F.lit(1_000_000)) < chance * 1_000_000)
 
 
 def funnel_left_join(spark: SparkSession, folder: str) -> DataFrame:

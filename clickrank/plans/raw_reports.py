@@ -154,7 +154,9 @@ def run_load(lines: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
 def read_loaded(spark: SparkSession, out_dir: str, table: str = "events") -> DataFrame:
     """A table written by :func:`run_load`: ``events`` or ``quarantine`` (empty if it has no rows)."""
     columns = EVENT_COLUMNS if table == "events" else ("file_name", "line_no", "line", "reason")
-    written = spark.read.parquet(out_dir)
+    kinds = {"line_no": "long"}
+    schema = ", ".join(f"{name} {kinds.get(name, 'string')}" for name in (*EVENT_COLUMNS, "line", "reason", "kind"))
+    written = spark.read.schema(schema).parquet(out_dir)
     return written.where(F.col("kind") == F.lit(table)).select(*columns)
 
 

@@ -28,7 +28,8 @@ def put_partitions(cells: DataFrame, client_factory: Callable[[], object], batch
                    columns=("table_name", *CELL_COLUMNS)) -> int:
     """Put every cell through a client per task; returns the number of cells put.
 
-    The client needs ``put(batch: list[dict])`` and ``close()``.
+    The client needs ``put(batch: list[dict])`` and ``close()``; a client with an ``abandon()``
+    gets that instead of ``close()`` when a batch fails.
     """
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -40,8 +41,10 @@ def put_partitions(cells: DataFrame, client_factory: Callable[[], object], batch
                 for start in range(0, len(records), batch_size):
                     client.put(records[start:start + batch_size])
                 written += len(records)
-        finally:
-            client.close()
+        except BaseException:
+            getattr(client, "abandon", client.close)()
+            raise
+        client.close()
         yield pd.DataFrame({"written": [written]})
 
     result = cells.select(*columns).mapInPandas(write, "written long")
@@ -65,3 +68,6 @@ class FileCellClient:
 
     def close(self) -> None:
         self.stream.close()
+
+    def abandon(self) -> None:
+        self.stream.abandon()

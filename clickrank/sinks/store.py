@@ -5,7 +5,7 @@ text, UTF-8).  A table lives in ``<store>/<table>/``:
 
 * each publish writes a complete new version to ``<table>/<version>/``;
 * only after that write has committed is the version recorded by writing a
-  one-row file to ``<table>/_commits/version=<version>`` (committed atomically by Spark);
+  one-row file to ``<table>/_commits/number=<n>`` (committed atomically by Spark);
 * readers take the newest recorded version, found from the file listing alone.
 
 So a publish is a full refresh (cells of earlier runs are not visible), a
@@ -16,7 +16,6 @@ retention policy to remove.
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Mapping
 
@@ -69,46 +68,40 @@ def check_unique_keys(cells: DataFrame) -> None:
         raise RowKeyCollisionError(f"row key {dup[0]['row_key']!r} is produced by {dup[0]['rows']} rows")
 
 
-def _version() -> str:
-    return f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-
-
 def commit_version(frames: Mapping[str, DataFrame], base: str, note: str = "") -> str:
     """Write each frame to ``<base>/<version>/<name>``, then record the version as current.
 
-    The record is a one-row file written to ``<base>/_commits/version=<version>``
-    after every frame has been written, so readers never see a half-written
-    version.  Version names sort by commit time.
+    The record is a one-row file written to ``<base>/_commits/number=<n>`` after
+    every frame has been written, so readers never see a half-written version.
+    Numbers count up by one from the newest record, whatever the clock says; if
+    another writer has taken the number meanwhile, the commit fails.
     """
-    version = _version()
-    spark = None
+    spark = next(iter(frames.values())).sparkSession
+    number = max(_commit_numbers(spark, base), default=0) + 1
+    version = f"v{number:010d}-{uuid.uuid4().hex[:8]}"
     for name, frame in frames.items():
-        spark = frame.sparkSession
         frame.write.mode("errorifexists").parquet(f"{base}/{version}/{name}")
-    (spark.createDataFrame([(note,)], "note string")
+    (spark.createDataFrame([(version, note)], "version string, note string")
      .withColumn("committed_at", F.current_timestamp())
-     .coalesce(1).write.mode("errorifexists").parquet(f"{base}/_commits/version={version}"))
+     .coalesce(1).write.mode("errorifexists").parquet(f"{base}/_commits/number={number}"))
     return version
 
 
-def current_commit(spark: SparkSession, base: str):
-    """The newest commit (``version``, ``note``) under ``base``, or None.
-
-    The newest version is found from the file listing of ``_commits`` alone;
-    only that commit's one-row file is read.
-    """
+def _commit_numbers(spark: SparkSession, base: str) -> list[int]:
+    """Numbers of the commits under ``base``, from the file listing alone."""
     try:
         files = spark.read.parquet(f"{base}/_commits").inputFiles()
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
-            return None
+            return []
         raise
-    versions = [part[len("version="):] for path in files for part in path.split("/") if part.startswith("version=")]
-    if not versions:
-        return None
-    version = max(versions)
-    note = spark.read.parquet(f"{base}/_commits/version={version}").first()["note"]
-    return {"version": version, "note": note}
+    return [int(part[len("number="):]) for path in files for part in path.split("/") if part.startswith("number=")]
+
+
+def current_commit(spark: SparkSession, base: str):
+    """The newest commit (``version``, ``note``) under ``base``, or None; only that commit's file is read."""
+    numbers = _commit_numbers(spark, base)
+    return spark.read.parquet(f"{base}/_commits/number={max(numbers)}").first() if numbers else None
 
 
 def publish_table(cells: DataFrame, store: str, table: str, columns=CELL_COLUMNS) -> str:

@@ -45,7 +45,11 @@ def stream_category_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def area_top3_stream(events: DataFrame, counts: StreamTable, ranking: StreamTable, store_dir: str,
                      checkpoint: str, n: int = 3):
     """Views per area and product kept in ``counts``; the top ``n`` of changed areas is re-ranked
-    and the whole ranking republished to store table ``top3`` after each batch."""
+    and the whole ranking republished to store table ``top3`` after each batch.
+
+    A batch that is replayed after a stop goes through all three writes again: each table skips a
+    batch that it already holds, so whichever writes were missing are made up for.
+    """
     views = events.where(is_type(VIEW) & F.col("address_name").isNotNull())
     running = (views.groupBy(clean_area("address_name").alias("area"), "product_id")
                .agg(F.count(F.lit(1)).alias("view_count")))
@@ -54,13 +58,12 @@ def area_top3_stream(events: DataFrame, counts: StreamTable, ranking: StreamTabl
         if batch.isEmpty():
             return
         batch = batch.persist()
-        if counts.apply(batch_id, lambda current: upsert(current, batch, ["area", "product_id"])):
-            changed = batch.select("area").distinct()
-            fresh = counts.current().join(changed, "area", "left_semi")
-            reranked = top_n_per_group(fresh, "area", area_order(), n).select(*AREA_COLUMNS)
-            ranking.apply(batch_id, lambda current: current.join(changed, "area", "left_anti")
-                          .unionByName(reranked))
-            store.publish_areas(ranking.current(), store_dir)
+        counts.apply(batch_id, lambda current: upsert(current, batch, ["area", "product_id"]))
+        changed = batch.select("area").distinct()
+        fresh = counts.current().join(changed, "area", "left_semi")
+        reranked = top_n_per_group(fresh, "area", area_order(), n).select(*AREA_COLUMNS)
+        ranking.apply(batch_id, lambda current: current.join(changed, "area", "left_anti").unionByName(reranked))
+        store.publish_areas(ranking.current(), store_dir)
         batch.unpersist()
 
     return (running.writeStream.outputMode("update").option("checkpointLocation", checkpoint)

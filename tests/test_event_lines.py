@@ -155,6 +155,10 @@ FIXTURE_LINES = [
     ("", "not_json"),
     ("   ", "not_json"),
     ("{event_type:'view'}", "not_json"),
+    ('{"event_type":"view"} x', "not_json"),
+    ('{"event_type":"view"}{"event_type":"view"}', "not_json"),
+    ('{"event_type":"view"},{"event_type":"view"}', "not_json"),
+    ('{"event_type":"view"}]', "not_json"),
 ]
 
 
