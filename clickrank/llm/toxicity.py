@@ -175,8 +175,12 @@ def windows_of(numbers: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[::STRIDE]
 
 
-def fit(texts: list[str | None], labels: list[int], epochs: int = 8, batch: int = 128, rate: float = 0.01, seed: int = 7) -> Model:
-    """Train on whole texts with labels 0 or 1; texts without a word teach nothing."""
+def fit(texts: list[str | None], labels: list[int], steps: int = 420, batch: int = 128, rate: float = 0.01, seed: int = 7) -> Model:
+    """Train on whole texts with labels 0 or 1; texts without a word teach nothing.
+
+    However few texts there are, about ``steps`` batches are learned from.  In the
+    first quarter windows are picked at random, then by their score.
+    """
     random = np.random.default_rng(seed)
     model, numbers = new_model(random), {}
     bags, targets = [], []
@@ -190,10 +194,10 @@ def fit(texts: list[str | None], labels: list[int], epochs: int = 8, batch: int
     starts, sizes = np.cumsum([0, *map(len, bags)])[:-1], np.array([len(bag) for bag in bags])
     windows, targets = np.concatenate(bags), np.array(targets, np.float32)
     first, second = ({name: np.zeros_like(value) for name, value in model.items()} for _ in range(2))
-    step = 0
+    epochs, step = max(4, round(steps * batch / (2 * len(sizes)))), 0
     for epoch in range(epochs):
         some = starts + random.integers(0, sizes)
-        if epoch < 2:
+        if epoch < epochs // 4:
             chosen = np.concatenate((some, starts + random.integers(0, sizes)))
         else:
             scores = score_windows(model, *gate_inputs(model, own, grams), windows)
@@ -202,8 +206,8 @@ def fit(texts: list[str | None], labels: list[int], epochs: int = 8, batch: int
         marks = np.concatenate((targets, targets))
         order = random.permutation(len(chosen))
         for at in range(0, len(order), batch):
-            steps = windows[chosen[order[at:at + batch]]].T
-            slopes = _gradients(model, own, grams, steps, marks[order[at:at + batch]])
+            picked = windows[chosen[order[at:at + batch]]].T
+            slopes = _gradients(model, own, grams, picked, marks[order[at:at + batch]])
             step += 1
             for name, slope in slopes.items():
                 first[name] += 0.1 * (slope - first[name])
