@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from clickrank.llm.suffix_array import equal_prefixes, suffix_array
 
 GRAM = 32
-#: Bytes of text whose suffixes one task sorts, about.
+#: Bytes of text that one task is dealt, about, and that it sorts at a time (always all stretches of a mark).
 BYTES_PER_TASK = 6_000_000
+BYTES_AT_ONCE = 1_000_000
 _SPANS = "array<struct<start: int, stop: int>>"
 
 
@@ -120,7 +121,8 @@ def _runs(numbers: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _keep_earliest(length: int):
-    def run(frame: pd.DataFrame) -> pd.DataFrame:
+    """The earliest strings of each mark's stretches; marks are independent, so a few are sorted at a time."""
+    def some(frame: pd.DataFrame) -> pd.DataFrame:
         order = np.unique(frame["doc_id"].fillna(-2**63).to_numpy(np.int64), return_inverse=True)[1]
         owner, starts = earliest_strings(frame["stretch"].tolist(), order, frame["start"].to_numpy(np.int64), length)
         by = np.lexsort((starts, owner))
@@ -129,6 +131,11 @@ def _keep_earliest(length: int):
         spans = [[{"start": a, "stop": b} for a, b in _runs(starts[i:j])] if j > i else []
                  for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
         return pd.DataFrame({"doc_id": frame["doc_id"], "spans": spans})
+
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("mark", kind="stable", ignore_index=True)
+        part = frame["stretch"].str.len().cumsum() // BYTES_AT_ONCE
+        return pd.concat([some(group) for _, group in frame.groupby(part.groupby(frame["mark"]).transform("first"))])
     return run
 
 
@@ -174,7 +181,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     stretches = (marked.where("marks is not null").mapInArrow(_stretches(length), "mark long, stretch binary, doc_id long, start int")
                  .groupBy("mark", "stretch").agg(F.min(F.struct("doc_id", "start")).alias("place")))
     tasks = max(8, int(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 4 // BYTES_PER_TASK)
-    first = (stretches.select(F.pmod("mark", F.lit(tasks)).alias("task"), "stretch", "place.doc_id", "place.start")
+    first = (stretches.select(F.pmod("mark", F.lit(tasks)).alias("task"), "mark", "stretch", "place.doc_id", "place.start")
              .groupBy("task").applyInPandas(_keep_earliest(length), f"doc_id long, spans {_SPANS}")
              .groupBy(F.col("doc_id").alias("of")).agg(F.flatten(F.collect_list("spans")).alias("first")))
     return (marked.join(first, marked["doc_id"].eqNullSafe(first["of"]), "left").select("doc_id", "text", "marks", "first")
