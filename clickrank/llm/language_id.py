@@ -65,7 +65,7 @@ def _clusters(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
-def fit(texts: list[str], languages: list[str], clusters: int = 4, slack: float = 0.5) -> Centroids:
+def fit(texts: list[str], languages: list[str], clusters: int = 4, slack: float = 0.3) -> Centroids:
     """Fit centroids; a text is accepted down to ``slack`` times the lowest percentile of its centroid's members."""
     counted = [(gram_counts(text), language) for text, language in zip(texts, languages, strict=True)]
     counted = [(counts, language) for counts, language in counted if counts is not None]
