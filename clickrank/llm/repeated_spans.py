@@ -6,7 +6,8 @@ are set aside: their strings have no copy.  Around the others, the stretches of
 text that share a mark are brought together and their suffixes are sorted by the
 difference-cover algorithm; neighbours in that order are compared over
 ``length`` bytes, and of equal strings the earliest stays.  Stretches that are
-copies of each other as a whole are merged before they are shuffled.
+copies of each other as a whole are found by a digest first, and only the
+earliest of them is sent to be sorted.
 
 Rules: places are ordered by ``doc_id`` (null first), then by byte; texts are
 UTF-8 bytes and a null text is empty; overlapping strings count; rows with the
@@ -29,7 +30,14 @@ from clickrank.llm.suffix_array import equal_prefixes, suffix_array
 GRAM = 32
 #: Bytes of text that one task is dealt, about, and that it sorts at a time (always all stretches of a mark).
 BYTES_PER_TASK = 6_000_000
-BYTES_AT_ONCE = 1_000_000
+BYTES_AT_ONCE = 200_000
+#: Place of rows without a ``doc_id``: before all others.
+NO_ID = -2**63
+#: Places hashed at a time, a random number per byte value, and the powers of an odd base and of its inverse modulo 2^64.
+BLOCK = 1 << 14
+SYMBOLS = np.random.default_rng(0).integers(0, 2**64, 256, np.uint64)
+BASE = 0x9E3779B97F4A7C15
+POWERS, INVERSES = (np.cumprod(np.full(BLOCK + GRAM, base, np.uint64)) for base in (BASE, pow(BASE, -1, 2**64)))
 _SPANS = "array<struct<start: int, stop: int>>"
 
 
@@ -40,23 +48,39 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - reach)], values[width - reach:]) if width > reach else values
 
 
-def marked_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of strings of ``length`` bytes that share one marking place: mark, first start and last start of each.
+def _gram_hashes(text: bytes) -> np.ndarray:
+    """Hash of the ``GRAM`` bytes from each place: differences of running polynomial sums, a block of text at a time."""
+    symbols, found = np.frombuffer(text, np.uint8), []
+    for at in range(0, len(text) - GRAM + 1, BLOCK):
+        block = symbols[at:at + BLOCK + GRAM - 1]
+        sums = np.zeros(len(block) + 1, np.uint64)
+        np.cumsum(SYMBOLS[block] * POWERS[:len(block)], out=sums[1:])
+        hashes = (sums[GRAM:] - sums[:-GRAM]) * INVERSES[:len(sums) - GRAM]
+        hashes ^= hashes >> np.uint64(32)
+        hashes *= np.uint64(0x94D049BB133111EB)
+        found.append(hashes)
+    return np.concatenate(found)
+
+
+def marked_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of strings of ``length`` bytes that share one marking place: mark, first start, last start and digest of each.
 
     The marking place of a string is where the smallest hash of 32 bytes lies in
     it (40 bits are compared; the leftmost wins), the mark is that whole hash.
+    The digest stands for all bytes that the run covers.
     """
     if len(text) < length:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-    hashes = (np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    for reach in (1, 2, 4, 8, 16):
-        hashes = (hashes[:-reach] * np.uint64(0xBF58476D1CE4E5B9) ^ hashes[:-reach] >> np.uint64(29)) + hashes[reach:]
-    hashes *= np.uint64(0x94D049BB133111EB)
+        return (np.empty(0, np.int64),) * 4
+    hashes = _gram_hashes(text)
     places = np.uint64((1 << 24) - 1)
     least = _sliding_min(hashes & ~places | np.arange(len(hashes), dtype=np.uint64) & places, length - GRAM + 1)
     first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
     place = first + ((least[first] - first.astype(np.uint64)) & places).astype(np.int64)
-    return hashes[place].view(np.int64), first, np.append(first[1:], len(least)) - 1
+    last = np.append(first[1:], len(least)) - 1
+    digest = (last - first).astype(np.uint64)
+    for at in range(0, 2 * length - GRAM, GRAM):
+        digest = (digest ^ digest >> np.uint64(29) ^ hashes[np.minimum(first + at, last + length - GRAM)]) * np.uint64(BASE)
+    return hashes[place].view(np.int64), first, last, digest.view(np.int64)
 
 
 def _texts(column: pa.Array) -> Iterator[bytes]:
@@ -70,28 +94,44 @@ def _marks(length: int):
             for at in range(0, batch.num_rows, 1000):
                 some = batch.slice(at, 1000)
                 found = [marked_runs(text, length) for text in _texts(some["text"])]
-                owner = np.repeat(np.arange(len(found)), [len(marks) for marks, _, _ in found])
-                yield pa.RecordBatch.from_pydict({"doc_id": some["doc_id"].take(pa.array(owner)),
-                                                  "mark": np.concatenate([marks for marks, _, _ in found])})
+                owner = np.repeat(np.arange(len(found)), [len(marks) for marks, *_ in found])
+                yield pa.RecordBatch.from_pydict({"at": some["at"].take(pa.array(owner)),
+                                                  "mark": np.concatenate([marks for marks, *_ in found])})
+    return run
+
+
+def _digests(length: int):
+    """Mark and digest of each run whose mark occurs elsewhere."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                some, found = batch.slice(at, 1000), []
+                for text, shared in zip(_texts(some["text"]), some["marks"], strict=True):
+                    marks, _, _, digests = marked_runs(text, length)
+                    found.append(np.stack((marks, digests))[:, np.isin(marks, shared.values.to_numpy())])
+                owner = np.repeat(np.arange(len(found)), [pairs.shape[1] for pairs in found])
+                marks, digests = np.concatenate(found, axis=1)
+                yield pa.RecordBatch.from_pydict({"at": some["at"].take(pa.array(owner)), "mark": marks, "digest": digests})
     return run
 
 
 def _stretches(length: int):
-    """The bytes covered by each run whose mark occurs elsewhere."""
+    """The bytes covered by each run whose digest occurs in no earlier document; of equal runs in one text, the first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
-                rows = {"mark": [], "stretch": [], "doc_id": [], "start": []}
+                rows = {"mark": [], "stretch": [], "at": [], "start": []}
                 some = batch.slice(at, 1000)
-                for doc_id, text, shared in zip(some["doc_id"].to_pylist(), _texts(some["text"]), some["marks"], strict=True):
-                    marks, first, last = marked_runs(text, length)
-                    for i in np.flatnonzero(np.isin(marks, shared.values.to_numpy())).tolist():
+                for place, text, new in zip(some["at"].to_pylist(), _texts(some["text"]), some["digests"], strict=True):
+                    marks, first, last, digests = marked_runs(text, length)
+                    found, leftmost = np.unique(digests, return_index=True)
+                    for i in leftmost[np.isin(found, new.values.to_numpy())].tolist():
                         rows["mark"].append(int(marks[i]))
                         rows["stretch"].append(text[first[i]:last[i] + length])
-                        rows["doc_id"].append(doc_id)
+                        rows["at"].append(place)
                         rows["start"].append(int(first[i]))
                 yield pa.RecordBatch.from_arrays([pa.array(rows["mark"], pa.int64()), pa.array(rows["stretch"], pa.binary()),
-                                                  pa.array(rows["doc_id"], pa.int64()), pa.array(rows["start"], pa.int32())], names=list(rows))
+                                                  pa.array(rows["at"], pa.int64()), pa.array(rows["start"], pa.int32())], names=list(rows))
     return run
 
 
@@ -121,21 +161,29 @@ def _runs(numbers: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _keep_earliest(length: int):
-    """The earliest strings of each mark's stretches; marks are independent, so a few are sorted at a time."""
+    """The earliest strings of each mark's stretches; marks are independent, so a few are sorted at a time.
+
+    The strings of one stretch all differ, so a stretch that is alone with its mark needs no sorting.
+    """
+    def lone(frame: pd.DataFrame) -> pd.DataFrame:
+        stops = frame["start"] + frame["stretch"].str.len() - length + 1
+        return pd.DataFrame({"at": frame["at"], "spans": [[{"start": a, "stop": b}] for a, b in zip(frame["start"], stops, strict=True)]})
+
     def some(frame: pd.DataFrame) -> pd.DataFrame:
-        order = np.unique(frame["doc_id"].fillna(-2**63).to_numpy(np.int64), return_inverse=True)[1]
+        order = np.unique(frame["at"].to_numpy(np.int64), return_inverse=True)[1]
         owner, starts = earliest_strings(frame["stretch"].tolist(), order, frame["start"].to_numpy(np.int64), length)
         by = np.lexsort((starts, owner))
         owner, starts = owner[by], starts[by]
         bounds = np.searchsorted(owner, np.arange(len(frame) + 1))
         spans = [[{"start": a, "stop": b} for a, b in _runs(starts[i:j])] if j > i else []
                  for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
-        return pd.DataFrame({"doc_id": frame["doc_id"], "spans": spans})
+        return pd.DataFrame({"at": frame["at"], "spans": spans})
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("mark", kind="stable", ignore_index=True)
+        several = frame["mark"].duplicated(keep=False)
+        alone, frame = frame[~several], frame[several].sort_values("mark", kind="stable", ignore_index=True)
         part = frame["stretch"].str.len().cumsum() // BYTES_AT_ONCE
-        return pd.concat([some(group) for _, group in frame.groupby(part.groupby(frame["mark"]).transform("first"))])
+        return pd.concat([lone(alone), *(some(group) for _, group in frame.groupby(part.groupby(frame["mark"]).transform("first")))])
     return run
 
 
@@ -149,7 +197,7 @@ def _cut(length: int):
                 for text, shared, first in zip(_texts(some["text"]), some["marks"], some["first"].to_pylist(), strict=True):
                     gone = np.zeros(len(text) + 1, np.int64)
                     if shared.is_valid:
-                        marks, begin, end = marked_runs(text, length)
+                        marks, begin, end, _ = marked_runs(text, length)
                         copied = np.isin(marks, shared.values.to_numpy())
                         repeats = np.repeat(copied, end - begin + 1)
                         for span in first or ():
@@ -172,17 +220,19 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     ``spans`` are the removed runs of bytes, ``kept`` the bytes that remain.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    marks = texts.mapInArrow(_marks(length), "doc_id long, mark long")
+    doc_id = F.col("doc_id").cast("long")
+    texts = docs.select(F.coalesce(doc_id, F.lit(NO_ID)).alias("at"), doc_id.alias("doc_id"), "text")
+    marks = texts.select("at", "text").mapInArrow(_marks(length), "at long, mark long")
     repeated = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
-    shared = (marks.select("doc_id", "mark").join(repeated, "mark").groupBy(F.col("doc_id").alias("of"))
-              .agg(F.collect_set("mark").alias("marks")))
-    marked = texts.join(shared, texts["doc_id"].eqNullSafe(shared["of"]), "left").drop("of")
-    stretches = (marked.where("marks is not null").mapInArrow(_stretches(length), "mark long, stretch binary, doc_id long, start int")
-                 .groupBy("mark", "stretch").agg(F.min(F.struct("doc_id", "start")).alias("place")))
+    shared = marks.join(repeated, "mark").groupBy("at").agg(F.collect_set("mark").alias("marks"))
+    marked = texts.join(shared, "at", "left")
+    new = (marked.where("marks is not null").mapInArrow(_digests(length), "at long, mark long, digest long")
+           .groupBy("mark", "digest").agg(F.min("at").alias("at"))
+           .groupBy("at").agg(F.collect_list("digest").alias("digests")))
+    stretches = texts.join(new, "at").mapInArrow(_stretches(length), "mark long, stretch binary, at long, start int")
     tasks = max(8, int(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 4 // BYTES_PER_TASK)
-    first = (stretches.select(F.pmod("mark", F.lit(tasks)).alias("task"), "mark", "stretch", "place.doc_id", "place.start")
-             .groupBy("task").applyInPandas(_keep_earliest(length), f"doc_id long, spans {_SPANS}")
-             .groupBy(F.col("doc_id").alias("of")).agg(F.flatten(F.collect_list("spans")).alias("first")))
-    return (marked.join(first, marked["doc_id"].eqNullSafe(first["of"]), "left").select("doc_id", "text", "marks", "first")
+    first = (stretches.select(F.pmod("mark", F.lit(tasks)).alias("task"), "*")
+             .groupBy("task").applyInPandas(_keep_earliest(length), f"at long, spans {_SPANS}")
+             .groupBy("at").agg(F.flatten(F.collect_list("spans")).alias("first")))
+    return (marked.join(first, "at", "left").select("doc_id", "text", "marks", "first")
             .mapInArrow(_cut(length), f"doc_id long, n_bytes long, spans {_SPANS}, kept binary"))

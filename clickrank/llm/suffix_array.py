@@ -7,7 +7,7 @@ import numpy as np
 
 def _names(values: np.ndarray) -> tuple[np.ndarray, int]:
     """Each value's rank among the distinct values, from 1, and how many there are."""
-    order = np.argsort(values, kind="stable")
+    order = np.argsort(values)
     new = np.append(True, values[order[1:]] != values[order[:-1]])
     names = np.empty(len(values), np.int64)
     names[order] = np.cumsum(new)
@@ -44,7 +44,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     order = sample[order]
     order = order[order < n]
     rest = np.arange(0, n, 3)
-    rest = rest[np.argsort(s[rest] * wide + rank[rest + 1], kind="stable")]
+    rest = rest[np.argsort(s[rest] * wide + rank[rest + 1])]
     ones, twos = order[order % 3 == 1], order[order % 3 == 2]
     before = np.searchsorted(s[ones] * wide + rank[ones + 1], s[rest] * wide + rank[rest + 1])
     heads, _ = _names(np.concatenate((s[twos] * size + s[twos + 1], s[rest] * size + s[rest + 1])))
