@@ -195,17 +195,18 @@ def _cut(length: int):
                 some = batch.slice(at, 500)
                 kept, removed = [], []
                 for text, shared, first in zip(_texts(some["text"]), some["marks"], some["first"].to_pylist(), strict=True):
-                    gone = np.zeros(len(text) + 1, np.int64)
-                    if shared.is_valid:
-                        marks, begin, end, _ = marked_runs(text, length)
-                        copied = np.isin(marks, shared.values.to_numpy())
-                        repeats = np.repeat(copied, end - begin + 1)
-                        for span in first or ():
-                            repeats[span["start"]:span["stop"]] = False
-                        starts = np.flatnonzero(repeats)
-                        np.add.at(gone, starts, 1)
-                        np.add.at(gone, starts + length, -1)
-                    gone = np.cumsum(gone)[:-1] > 0
+                    if not shared.is_valid:
+                        kept.append(text)
+                        removed.append([])
+                        continue
+                    marks, begin, end, _ = marked_runs(text, length)
+                    repeats = np.repeat(np.isin(marks, shared.values.to_numpy()), end - begin + 1)
+                    for span in first or ():
+                        repeats[span["start"]:span["stop"]] = False
+                    changes = np.zeros(len(text) + 1, np.int32)
+                    changes[:len(repeats)] += repeats
+                    changes[len(changes) - len(repeats):] -= repeats
+                    gone = np.cumsum(changes)[:-1] > 0
                     kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes())
                     removed.append([{"start": a, "stop": b} for a, b in _runs(np.flatnonzero(gone))] if gone.any() else [])
                 spans = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
