@@ -1,22 +1,10 @@
-"""Products bought together: pair support without pairing inside huge baskets.
+"""Products bought together.
 
 A basket is the set of distinct products of one session.  The support of a
-product pair is the number of baskets holding both.  Pairing every basket
-with itself costs k(k-1)/2 rows for a basket of k products, which one huge
-basket (a robot, a bulk order) turns into the whole job.  Here baskets are
-split by size:
-
-1. baskets of at most ``max_basket`` products are paired directly (bounded
-   work per basket); these pairs are the candidates;
-2. each candidate's support inside larger baskets is counted by looking its
-   two products up in those baskets' memberships (a join, no pairing);
-3. a pair that occurs in no small basket can only reach a support of two or
-   more through two large baskets, so it lies in the overlap of two large
-   baskets; only pairs inside such overlaps are generated, and each of them
-   already has a support of at least two.
-
-Products held by fewer than ``min_support`` baskets are dropped first, since
-no pair with them can qualify.  The result is exact.
+product pair is the number of baskets holding both.  Products held by fewer
+than ``min_support`` baskets are dropped first, since no pair with them can
+qualify; the others are paired within their baskets by a join on the basket,
+which adaptive execution splits where one basket is very large.
 """
 
 from __future__ import annotations
@@ -25,22 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _pairs_within(members: DataFrame, group: str) -> DataFrame:
-    """``product_a < product_b`` pairs of products sharing ``group`` (one row per group and pair)."""
-    a = members.select(F.col(group).alias("_g"), F.col("product_id").alias("product_a"))
-    b = members.select(F.col(group).alias("_g"), F.col("product_id").alias("product_b"))
-    return a.join(b, "_g").where(F.col("product_a") < F.col("product_b")).select("_g", "product_a", "product_b")
-
-
-def _support_in(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """For each pair, the number of baskets in ``members`` (basket, product_id) holding both products."""
-    first = pairs.join(members.select(F.col("basket"), F.col("product_id").alias("product_a")), "product_a")
-    both = first.join(members.select(F.col("basket"), F.col("product_id").alias("product_b")),
-                      ["basket", "product_b"])
-    return both.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_large"))
-
-
-def frequent_pairs(baskets: DataFrame, min_support: int = 2, max_basket: int = 100) -> DataFrame:
+def frequent_pairs(baskets: DataFrame, min_support: int = 2) -> DataFrame:
     """Product pairs held by at least ``min_support`` baskets: ``product_a, product_b, sessions``.
 
     ``baskets`` has one row per distinct (``basket``, ``product_id``).
@@ -48,25 +21,7 @@ def frequent_pairs(baskets: DataFrame, min_support: int = 2, max_basket: int = 1
     frequent = (baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") >= min_support).select("product_id"))
     kept = baskets.join(frequent, "product_id", "left_semi")
-    sized = kept.join(kept.groupBy("basket").agg(F.count(F.lit(1)).alias("_size")), "basket")
-    small = sized.where(F.col("_size") <= max_basket).select("basket", "product_id")
-    large = sized.where(F.col("_size") > max_basket).select("basket", "product_id")
-
-    small_support = (_pairs_within(small, "basket").groupBy("product_a", "product_b")
-                     .agg(F.count(F.lit(1)).alias("_small")))
-    candidates = small_support.join(_support_in(small_support.select("product_a", "product_b"), large),
-                                    ["product_a", "product_b"], "left")
-    from_small = candidates.select("product_a", "product_b",
-                                   (F.col("_small") + F.coalesce("_large", F.lit(0))).alias("sessions"))
-
-    # Pairs in the overlap of two large baskets and in no small basket.
-    l1 = large.select(F.col("basket").alias("_b1"), "product_id")
-    l2 = large.select(F.col("basket").alias("_b2"), "product_id")
-    overlaps = (l1.join(l2, "product_id").where(F.col("_b1") < F.col("_b2"))
-                .select(F.struct("_b1", "_b2").alias("_overlap"), "product_id"))
-    large_only = (_pairs_within(overlaps, "_overlap").select("product_a", "product_b").distinct()
-                  .join(small_support.select("product_a", "product_b"), ["product_a", "product_b"], "left_anti"))
-    from_large = _support_in(large_only, large).select("product_a", "product_b", F.col("_large").alias("sessions"))
-
-    return (from_small.unionByName(from_large).where(F.col("sessions") >= min_support)
-            .select("product_a", "product_b", F.col("sessions").cast("long").alias("sessions")))
+    first, second = (kept.select("basket", F.col("product_id").alias(name)) for name in ("product_a", "product_b"))
+    return (first.join(second, "basket").where(F.col("product_a") < F.col("product_b"))
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("sessions"))
+            .where(F.col("sessions") >= min_support))

@@ -2,18 +2,14 @@
 
 Distinct counts use Spark's HyperLogLog sketches (``hll_sketch_agg``), whose
 small-cardinality mode is exact and whose sketches can be stored and merged
-(``hll_union_agg``) for incremental runs.  Quantiles use ``percentile_approx``.
-Heavy hitters use a Misra-Gries summary per task, merged by key: each task
-keeps at most ``k`` counters however many products it sees, and the merged
-estimate undercounts any product by at most (rows / (k + 1)).
+(``hll_union_agg``) for incremental runs.  Quantiles use ``percentile_approx``,
+heavy hitters ``approx_top_k``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,41 +24,15 @@ def approx_quantiles(col: str, quantiles, accuracy: int = 10000) -> Column:
     return F.percentile_approx(F.col(col), list(quantiles), accuracy)
 
 
-def _misra_gries(key: str, k: int):
-    """Task-side Misra-Gries summary of ``key``: at most ``k`` counters per task."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            counters = counters.add(pdf[key].value_counts(), fill_value=0).astype("int64")
-            if len(counters) > k:
-                # Subtract the (k+1)-th largest count from every counter and drop the non-positive ones.
-                cut = np.partition(counters.to_numpy(), len(counters) - k - 1)[len(counters) - k - 1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({key: counters.index.astype(object), "count": counters.to_numpy(dtype="int64"),
-                            "is_total": False})
-        yield pd.concat([out, pd.DataFrame({key: [None], "count": [total], "is_total": [True]})],
-                        ignore_index=True)
-
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, key: str, share: float, k: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, share: float, counters: int = 100_000) -> DataFrame:
     """Values holding at least ``share`` of the non-null ``key`` rows, with estimated counts.
 
-    One pass over the rows: every task summarises its rows with ``k`` counters,
-    the summaries (at most ``k`` rows per task) are added up by key.  Estimates
-    undercount by at most rows/(k+1), so a value is returned when its estimate
-    reaches ``share - 1/(k+1)`` of the rows: every value at or above ``share``
-    is found, and no value below ``share - 1/(k+1)`` is.
+    One pass over the rows with at most ``counters`` counters a task.  A value is
+    returned from an estimate of 95% of ``share``, far more slack than the
+    summary's error, so no value at or above ``share`` is missed.
     """
-    rows = df.where(F.col(key).isNotNull()).select(key)
-    schema = f"{key} string, count long, is_total boolean"
-    summary = rows.mapInPandas(_misra_gries(key, k), schema)
-    merged = summary.groupBy(key, "is_total").agg(F.sum("count").alias("count"))
-    total = merged.where("is_total").agg(F.sum("count"))
-    threshold = F.lit(share - 1.0 / (k + 1)) * total.scalar()
-    return (merged.where(~F.col("is_total") & (F.col("count") >= threshold))
-            .select(key, F.col("count").cast("long").alias("est_views")))
+    least = 0.95 * share
+    found = df.where(F.col(key).isNotNull()).agg(
+        F.count(F.lit(1)).alias("_rows"), F.expr(f"approx_top_k({key}, {math.ceil(1 / least) + 1}, {counters})").alias("_top"))
+    return (found.select("_rows", F.inline("_top")).where(F.col("count") >= least * F.col("_rows"))
+            .select(F.col("item").alias(key), F.col("count").alias("est_views")))

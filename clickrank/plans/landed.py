@@ -431,16 +431,12 @@ def event_type_transitions(spark: SparkSession, folder: str) -> DataFrame:
             .agg(_count().alias("transitions")))
 
 
-def bought_together_pairs(spark: SparkSession, folder: str, max_basket: int = 100) -> DataFrame:
-    """Product pairs bought together in at least two sessions.
-
-    Exact, without pairing products inside baskets of more than ``max_basket``
-    products (see :mod:`clickrank.operators.baskets`).
-    """
+def bought_together_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Product pairs bought together in at least two sessions."""
     baskets = (behavior(spark, folder)
                .where(is_type(PURCHASE) & F.col("user_session").isNotNull() & F.col("product_id").isNotNull())
                .select(F.col("user_session").alias("basket"), "product_id").distinct())
-    return frequent_pairs(baskets, min_support=2, max_basket=max_basket)
+    return frequent_pairs(baskets, min_support=2)
 
 
 def area_daily_top3(spark: SparkSession, folder: str) -> DataFrame:

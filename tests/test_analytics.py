@@ -156,11 +156,22 @@ def test_propensity_auc(spark, sf_dir):
         assert auc >= 0.65
 
 
-def test_next_product_beats_popularity(spark, sf_dir):
+def test_next_product_is_no_worse_than_the_most_viewed_one(spark, sf_dir, log):
+    """Against always naming the product that was viewed most in the training period."""
     pdf = models.next_product_prediction(spark, sf_dir).toPandas()
     assert len(pdf) > 0
-    most_common = pdf["actual_product"].value_counts().index[0]
-    assert pdf["hit"].mean() >= (pdf["actual_product"] == most_common).mean() * 0.5
+    early = log[(log["event_type"] == "view") & (log["event_time"].dt.tz_localize(None) < models.SPLIT_TIME)]
+    constant = early["product_id"].value_counts().index[0]
+    assert pdf["hit"].sum() >= (pdf["actual_product"] == constant).sum() > 0
+
+
+def test_next_product_learns_what_follows(spark):
+    """Made-up steps: b always follows a, while c is the most popular product."""
+    train = spark.createDataFrame([("a", "b")] * 5 + [("c", "c")] * 9 + [("d", "a")], "product_id string, next_product string")
+    steps = spark.createDataFrame([("a",), ("c",), ("d",), ("new",)], "product_id string")
+    got = {(r["product_id"], r["weight"]): r["predicted_product"] for r in models.predict_next(train, steps, (1.0, 1000.0)).collect()}
+    assert got == {("a", 1.0): "b", ("c", 1.0): "c", ("d", 1.0): "a", ("new", 1.0): "c",
+                   ("a", 1000.0): "c", ("c", 1000.0): "c", ("d", 1000.0): "c", ("new", 1000.0): "c"}
 
 
 def test_recommendations_shape(spark, sf_dir):

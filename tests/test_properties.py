@@ -89,14 +89,14 @@ def test_last_write_wins_in_any_order(spark, log, partitions):
     assert got == sorted((k, q, v) for (k, q), (op, v) in expected.items() if op != "delete")
 
 
-# Made-up baskets: session -> products, some sessions far larger than the size limit used below.
+# Made-up baskets: session -> products.
 basket_lists = st.lists(st.tuples(st.sampled_from(["s1", "s2", "s3", "s4", "s5"]),
                                   st.sampled_from(["p1", "p2", "p3", "p4", "p5", "p6"])), max_size=40)
 
 
 @SETTINGS
-@given(rows=basket_lists, max_basket=st.integers(min_value=1, max_value=4))
-def test_frequent_pairs_exact_for_any_basket_limit(spark, rows, max_basket):
+@given(rows=basket_lists)
+def test_frequent_pairs_exact(spark, rows):
     from itertools import combinations
 
     from clickrank.operators.baskets import frequent_pairs
@@ -110,5 +110,5 @@ def test_frequent_pairs_exact_for_any_basket_limit(spark, rows, max_basket):
             support[pair] = support.get(pair, 0) + 1
     expected = sorted((a, b, n) for (a, b), n in support.items() if n >= 2)
     frame = spark.createDataFrame(sorted(set(rows)) or [], "basket string, product_id string")
-    got = sorted(map(tuple, frequent_pairs(frame, 2, max_basket).collect()))
+    got = sorted(map(tuple, frequent_pairs(frame, 2).collect()))
     assert got == expected
