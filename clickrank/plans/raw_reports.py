@@ -29,20 +29,15 @@ AREA_FIELDS = ("event_type", "product_id", "address_name")
 
 
 def _report_input(lines: DataFrame, fields, reasons, strict: bool, quarantine_dir: str | None) -> DataFrame:
-    """Parse the lines once, fail on an invalid line in strict mode, write the quarantine.
+    """The parsed lines, after failing on an invalid line in strict mode and writing the quarantine.
 
-    When the parsed lines are used more than once they are persisted in
-    compact form (report fields, plus position and text of invalid lines only).
+    Each of these reads the lines anew, so nothing the size of the input is kept on executors.
     """
-    uses = 1 + int(strict) + int(bool(quarantine_dir))
-    if uses == 1:
-        return parse_event_lines(lines, fields)
-    parsed = compact_parse(lines, fields, reasons).persist()
     if strict:
-        check_strict(parsed, reasons)
+        check_strict(compact_parse(lines, fields, reasons), reasons)
     if quarantine_dir:
-        quarantine_lines(parsed, reasons).write.mode("errorifexists").parquet(quarantine_dir)
-    return parsed
+        quarantine_lines(compact_parse(lines, fields, reasons), reasons).write.mode("errorifexists").parquet(quarantine_dir)
+    return parse_event_lines(lines, fields)
 
 
 def run_category_report(lines: DataFrame, store_dir: str, quarantine_dir: str | None = None,
@@ -54,10 +49,7 @@ def run_category_report(lines: DataFrame, store_dir: str, quarantine_dir: str |
     returned rows come from one computation.
     """
     parsed = _report_input(lines, CATEGORY_FIELDS, INVALID_FOR_CATEGORY, strict, quarantine_dir)
-    try:
-        ranking = category_top_n(valid_for_category(parsed), n, as_written=as_written).checkpoint(eager=True)
-    finally:
-        parsed.unpersist()
+    ranking = category_top_n(valid_for_category(parsed), n, as_written=as_written).checkpoint(eager=True)
     if publish:
         store.publish_categories(ranking, store_dir)
     return ranking
@@ -68,10 +60,7 @@ def run_area_report(lines: DataFrame, store_dir: str, quarantine_dir: str | None
                     publish: bool = True) -> DataFrame:
     """Area top ``n`` from raw lines; publishes table ``top3`` unless ``publish`` is false."""
     parsed = _report_input(lines, AREA_FIELDS, INVALID_FOR_AREA, strict, quarantine_dir)
-    try:
-        ranking = area_top_n(valid_for_area(parsed), n, as_written=as_written).checkpoint(eager=True)
-    finally:
-        parsed.unpersist()
+    ranking = area_top_n(valid_for_area(parsed), n, as_written=as_written).checkpoint(eager=True)
     if publish:
         store.publish_areas(ranking, store_dir, sep=sep)
     return ranking

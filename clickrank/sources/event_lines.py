@@ -65,8 +65,7 @@ def compact_parse(lines: DataFrame, fields, reasons) -> DataFrame:
     """Parsed ``fields`` and ``reason``; the source position and text are kept only for
     lines invalid for ``reasons`` (null otherwise).
 
-    This is the small frame a job keeps (persisted) when it both writes the
-    quarantine and computes a report, so that each line is parsed once.
+    Enough to find and quarantine invalid lines without carrying the text of valid ones.
     """
     parsed = parse_event_lines(lines, fields)
     bad = F.col("reason").isin(*reasons)

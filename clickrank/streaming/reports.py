@@ -12,7 +12,7 @@ from clickrank.operators.reports import AREA_COLUMNS, area_order
 from clickrank.operators.ranking import top_n_per_group
 from clickrank.session import work_path
 from clickrank.sinks import store
-from clickrank.streaming.tables import StreamTable, run_available, stream_parquet_table, upsert
+from clickrank.streaming.tables import AppendLogTable, StreamTable, run_available, stream_parquet_table, upsert
 from clickrank.tables import BEHAVIOR_LOG
 
 FUNNEL_SCHEMA = "category_id string, view_count long, cart_count long, purchase_count long"
@@ -20,23 +20,19 @@ AREA_COUNT_SCHEMA = "area string, product_id string, view_count long"
 AREA_RANK_SCHEMA = "area string, product_id string, view_count long, rank long"
 
 
-def category_funnel_stream(events: DataFrame, totals: StreamTable, checkpoint: str):
-    """Running per-category funnel totals; each batch's changed totals are upserted into ``totals``."""
+def category_funnel_stream(events: DataFrame, totals: AppendLogTable, checkpoint: str):
+    """Running per-category funnel totals; each batch appends the totals it changed to ``totals``."""
     counts = events.groupBy("category_id").agg(
         *[F.count_if(is_type(s)).alias(step_column(s)) for s in FUNNEL_STEPS])
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            totals.apply(batch_id, lambda current: upsert(current, batch, ["category_id"]))
-
     return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(sink))
+            .foreachBatch(totals.append))
 
 
 def stream_category_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Per-category view, cart and purchase totals over ``behavior_log`` read as a stream."""
     base = work_path(spark, "stream_category_funnel")
-    totals = StreamTable(spark, f"{base}/totals", FUNNEL_SCHEMA)
+    totals = AppendLogTable(spark, f"{base}/totals", FUNNEL_SCHEMA, ["category_id"])
     run_available(category_funnel_stream(stream_parquet_table(spark, folder, BEHAVIOR_LOG), totals,
                                          f"{base}/checkpoint"))
     return totals.current()
