@@ -7,7 +7,9 @@ text that share a mark are brought together and their suffixes are sorted by the
 difference-cover algorithm; neighbours in that order are compared over
 ``length`` bytes, and of equal strings the earliest stays.  Stretches that are
 copies of each other as a whole are found by a digest first, and only the
-earliest of them is sent to be sorted.
+earliest of them is sent to be sorted.  A mark that is very frequent, such as one
+in a common passage with ever different text around it, is split first: its
+strings are grouped by where the mark lies in them and by the bytes they must share.
 
 Rules: places are ordered by ``doc_id`` (null first), then by byte; texts are
 UTF-8 bytes and a null text is empty; overlapping strings count; rows with the
@@ -17,6 +19,7 @@ same ``doc_id`` and text are treated alike, and neither is earlier.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -31,6 +34,9 @@ GRAM = 32
 #: Bytes of text that one task is dealt, about, and that it sorts at a time (always all stretches of a mark).
 BYTES_PER_TASK = 6_000_000
 BYTES_AT_ONCE = 200_000
+#: A mark found more often than this is split into groups whose strings differ in fewer than ``SPLIT_STEP`` bytes at each end.
+FREQUENT = 100_000
+SPLIT_STEP = 4
 #: Place of rows without a ``doc_id``: before all others.
 NO_ID = -2**63
 #: Places hashed at a time, a random number per byte value, and the powers of an odd base and of its inverse modulo 2^64.
@@ -62,15 +68,15 @@ def _gram_hashes(text: bytes) -> np.ndarray:
     return np.concatenate(found)
 
 
-def marked_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of strings of ``length`` bytes that share one marking place: mark, first start, last start and digest of each.
+def marked_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of strings of ``length`` bytes that share one marking place: mark, first start, last start, digest and that place.
 
     The marking place of a string is where the smallest hash of 32 bytes lies in
     it (40 bits are compared; the leftmost wins), the mark is that whole hash.
     The digest stands for all bytes that the run covers.
     """
     if len(text) < length:
-        return (np.empty(0, np.int64),) * 4
+        return (np.empty(0, np.int64),) * 5
     hashes = _gram_hashes(text)
     places = np.uint64((1 << 24) - 1)
     least = _sliding_min(hashes & ~places | np.arange(len(hashes), dtype=np.uint64) & places, length - GRAM + 1)
@@ -80,7 +86,30 @@ def marked_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     digest = (last - first).astype(np.uint64)
     for at in range(0, 2 * length - GRAM, GRAM):
         digest = (digest ^ digest >> np.uint64(29) ^ hashes[np.minimum(first + at, last + length - GRAM)]) * np.uint64(BASE)
-    return hashes[place].view(np.int64), first, last, digest.view(np.int64)
+    return hashes[place].view(np.int64), first, last, digest.view(np.int64), place
+
+
+def _digest(*parts: bytes) -> int:
+    return int.from_bytes(blake2b(b"".join(parts), digest_size=8).digest(), "little", signed=True)
+
+
+def grouped_runs(text: bytes, length: int, frequent: np.ndarray) -> np.ndarray:
+    """All runs, those with a ``frequent`` mark split: rows of group, first start, last start, digest and mark.
+
+    Equal strings have their mark at the same distance from their start.  Strings
+    with distances from ``d`` to ``d + SPLIT_STEP - 1`` share the bytes from ``d``
+    before the mark on, but for the last few; these bytes name the group.
+    """
+    marks, first, last, digests, places = marked_runs(text, length)
+    split = np.isin(marks, frequent)
+    found = np.stack((marks, first, last, digests, marks))[:, ~split]
+    parts = []
+    for mark, start, stop, place in zip(*(values[split].tolist() for values in (marks, first, last, places)), strict=True):
+        for d in range((place - stop) // SPLIT_STEP * SPLIT_STEP, place - start + 1, SPLIT_STEP):
+            a, b = max(start, place - d - SPLIT_STEP + 1), min(stop, place - d)
+            group = _digest(b"%d " % d, text[place - d:place - d + length - SPLIT_STEP + 1])
+            parts.append((group, a, b, _digest(text[a:b + length]), mark))
+    return np.concatenate((found, np.array(parts, np.int64).T), axis=1) if parts else found
 
 
 def _texts(column: pa.Array) -> Iterator[bytes]:
@@ -101,17 +130,19 @@ def _marks(length: int):
 
 
 def _digests(length: int):
-    """Mark and digest of each run whose mark occurs elsewhere."""
+    """Group and digest of each run whose mark occurs elsewhere, and the mark if it is frequent."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
-                some, found = batch.slice(at, 1000), []
-                for text, shared in zip(_texts(some["text"]), some["marks"], strict=True):
-                    marks, _, _, digests = marked_runs(text, length)
-                    found.append(np.stack((marks, digests))[:, np.isin(marks, shared.values.to_numpy())])
-                owner = np.repeat(np.arange(len(found)), [pairs.shape[1] for pairs in found])
-                marks, digests = np.concatenate(found, axis=1)
-                yield pa.RecordBatch.from_pydict({"at": some["at"].take(pa.array(owner)), "mark": marks, "digest": digests})
+                some = batch.slice(at, 1000)
+                found = []
+                for text, shared, frequent in zip(_texts(some["text"]), some["marks"], some["frequent"], strict=True):
+                    runs = grouped_runs(text, length, frequent.values.to_numpy())
+                    found.append(runs[:, np.isin(runs[4], shared.values.to_numpy())])
+                owner = np.repeat(np.arange(len(found)), [runs.shape[1] for runs in found])
+                groups, _, _, digests, marks = np.concatenate(found, axis=1)
+                yield pa.RecordBatch.from_pydict({"at": some["at"].take(pa.array(owner)), "mark": groups, "digest": digests,
+                                                  "frequent": pa.array(marks, mask=groups == marks)})
     return run
 
 
@@ -122,11 +153,13 @@ def _stretches(length: int):
             for at in range(0, batch.num_rows, 1000):
                 rows = {"mark": [], "stretch": [], "at": [], "start": []}
                 some = batch.slice(at, 1000)
-                for place, text, new in zip(some["at"].to_pylist(), _texts(some["text"]), some["digests"], strict=True):
-                    marks, first, last, digests = marked_runs(text, length)
+                for place, text, new, frequent in zip(some["at"].to_pylist(), _texts(some["text"]), some["digests"], some["frequent"],
+                                                      strict=True):
+                    runs = grouped_runs(text, length, frequent.values.to_numpy())
+                    groups, first, last, digests, _ = runs[:, np.argsort(runs[1], kind="stable")]
                     found, leftmost = np.unique(digests, return_index=True)
                     for i in leftmost[np.isin(found, new.values.to_numpy())].tolist():
-                        rows["mark"].append(int(marks[i]))
+                        rows["mark"].append(int(groups[i]))
                         rows["stretch"].append(text[first[i]:last[i] + length])
                         rows["at"].append(place)
                         rows["start"].append(int(first[i]))
@@ -199,7 +232,7 @@ def _cut(length: int):
                         kept.append(text)
                         removed.append([])
                         continue
-                    marks, begin, end, _ = marked_runs(text, length)
+                    marks, begin, end, *_ = marked_runs(text, length)
                     repeats = np.repeat(np.isin(marks, shared.values.to_numpy()), end - begin + 1)
                     for span in first or ():
                         repeats[span["start"]:span["stop"]] = False
@@ -216,24 +249,27 @@ def _cut(length: int):
     return run
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, frequent: int = FREQUENT) -> DataFrame:
     """For each row of ``docs``: ``doc_id, n_bytes, spans, kept``.
 
-    ``spans`` are the removed runs of bytes, ``kept`` the bytes that remain.
+    ``spans`` are the removed runs of bytes, ``kept`` the bytes that remain.  Marks
+    found more than ``frequent`` times are split, which changes no result.
     """
     doc_id = F.col("doc_id").cast("long")
     texts = docs.select(F.coalesce(doc_id, F.lit(NO_ID)).alias("at"), doc_id.alias("doc_id"), "text")
     marks = texts.select("at", "text").mapInArrow(_marks(length), "at long, mark long")
-    repeated = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
-    shared = marks.join(repeated, "mark").groupBy("at").agg(F.collect_set("mark").alias("marks"))
+    repeated = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1")
+    shared = marks.join(repeated, "mark").groupBy("at").agg(
+        F.collect_set("mark").alias("marks"), F.collect_set(F.when(F.col("n") > frequent, F.col("mark"))).alias("frequent"))
     marked = texts.join(shared, "at", "left")
-    new = (marked.where("marks is not null").mapInArrow(_digests(length), "at long, mark long, digest long")
-           .groupBy("mark", "digest").agg(F.min("at").alias("at"))
-           .groupBy("at").agg(F.collect_list("digest").alias("digests")))
+    new = (marked.where("marks is not null").mapInArrow(_digests(length), "at long, mark long, digest long, frequent long")
+           .groupBy("mark", "digest", "frequent").agg(F.min("at").alias("at"))
+           .groupBy("at").agg(F.collect_list("digest").alias("digests"), F.collect_set("frequent").alias("frequent")))
     stretches = texts.join(new, "at").mapInArrow(_stretches(length), "mark long, stretch binary, at long, start int")
     tasks = max(8, int(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 4 // BYTES_PER_TASK)
     first = (stretches.select(F.pmod("mark", F.lit(tasks)).alias("task"), "*")
              .groupBy("task").applyInPandas(_keep_earliest(length), f"at long, spans {_SPANS}")
              .groupBy("at").agg(F.flatten(F.collect_list("spans")).alias("first")))
-    return (marked.join(first, "at", "left").select("doc_id", "text", "marks", "first")
+    # Reading the same columns of ``marked`` as above lets Spark reuse its shuffle.
+    return (marked.join(first, "at", "left").select("doc_id", "text", "marks", "frequent", "first")
             .mapInArrow(_cut(length), f"doc_id long, n_bytes long, spans {_SPANS}, kept binary"))

@@ -86,8 +86,9 @@ def test_large_benchmarks_are_shuffled(spark, docs, rows, items, monkeypatch):
     assert {i: row[0] for i, row in by_id(found, "n_hit").items()} == {i: row[1] for i, row in brute_force.hit_words(rows, items).items()}
 
 
-def test_repeated_spans(docs, rows):
-    got = by_id(repeated_spans.remove_repeats(docs).select(
+@pytest.mark.parametrize("frequent", [repeated_spans.FREQUENT, 3, 1])
+def test_repeated_spans(docs, rows, frequent):
+    got = by_id(repeated_spans.remove_repeats(docs, frequent=frequent).select(
         "doc_id", "n_bytes", F.aggregate("spans", F.lit(0), lambda n, s: n + s["stop"] - s["start"]), F.size("spans"), F.sha2("kept", 256)), "*")
     assert {i: row[1:] for i, row in got.items()} == brute_force.without_repeats(rows)
 
