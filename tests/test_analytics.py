@@ -8,6 +8,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from clickrank.plans import analytics, landed, models
 from tests.conftest import data_root, duck
@@ -185,9 +186,33 @@ def test_segments_cover_every_user_once(spark, sf_dir, log):
     pdf = models.user_segments(spark, sf_dir).toPandas()
     assert sorted(pdf["user_id"]) == sorted(log["user_id"].unique())
     assert pdf["segment"].between(0, 3).all()
+    # Segments tell buyers from others and busy shoppers from rare ones.
+    typical = pdf.groupby("segment")[["views", "purchases"]].median()
+    assert typical["purchases"].min() == 0 < typical["purchases"].max()
+    assert typical["views"].max() >= 3 * typical["views"].min()
 
 
 def test_demand_forecast_covers_fourteen_days(spark, sf_dir):
     pdf = models.category_demand_forecast(spark, sf_dir).toPandas()
     assert (pdf.groupby("category_id")["day"].nunique() == 14).all()
     assert (pdf["forecast_purchases"] >= 0).all()
+
+
+def test_demand_forecast_of_the_last_fortnight(spark, sf_dir, tmp_path):
+    """Learned without the last 14 days, it errs about as little as each category's plain mean, and less than zero does."""
+    rows = spark.read.parquet(os.path.join(sf_dir, "behavior_log.parquet"))
+    day = F.to_date("event_time")
+    start = F.date_sub(F.lit(rows.agg(F.max(day)).first()[0]), 13)
+    rows.where(day < start).write.parquet(f"{tmp_path}/behavior_log.parquet")
+    got = models.category_demand_forecast(spark, str(tmp_path))
+    buys = rows.where("event_type = 'purchase' and category_id is not null").groupBy("category_id", day.alias("day")).count()
+    past = buys.where(F.col("day") < start).toPandas()
+    pdf = got.join(buys, ["category_id", "day"], "left").fillna(0, ["count"]).toPandas()
+    history = (pdf["day"].min() - past["day"].min()).days
+    plain = pdf["category_id"].map(past.groupby("category_id")["count"].sum() / history)
+
+    def error(forecast) -> float:
+        return ((forecast - pdf["count"]) ** 2).mean()
+
+    assert error(pdf["forecast_purchases"]) <= 1.02 * error(plain)
+    assert error(pdf["forecast_purchases"]) < error(0)
