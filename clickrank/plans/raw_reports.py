@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.operators.reports import area_top_n, category_top_n
-from clickrank.session import work_path
+from clickrank.session import checkpoint_dir, work_path
 from clickrank.sinks import store
 from clickrank.sinks.incremental import IncrementalFunnel
 from clickrank.sources.event_lines import (
@@ -48,6 +48,7 @@ def run_category_report(lines: DataFrame, store_dir: str, quarantine_dir: str |
     Returns the ranking, checkpointed so that the published cells and the
     returned rows come from one computation.
     """
+    checkpoint_dir(lines.sparkSession)
     parsed = _report_input(lines, CATEGORY_FIELDS, INVALID_FOR_CATEGORY, strict, quarantine_dir)
     ranking = category_top_n(valid_for_category(parsed), n, as_written=as_written).checkpoint(eager=True)
     if publish:
@@ -59,6 +60,7 @@ def run_area_report(lines: DataFrame, store_dir: str, quarantine_dir: str | None
                     strict: bool = False, n: int = 3, as_written: bool = False, sep: str = "",
                     publish: bool = True) -> DataFrame:
     """Area top ``n`` from raw lines; publishes table ``top3`` unless ``publish`` is false."""
+    checkpoint_dir(lines.sparkSession)
     parsed = _report_input(lines, AREA_FIELDS, INVALID_FOR_AREA, strict, quarantine_dir)
     ranking = area_top_n(valid_for_area(parsed), n, as_written=as_written).checkpoint(eager=True)
     if publish:
