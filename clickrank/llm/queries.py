@@ -31,7 +31,7 @@ def ranks_file() -> str:
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block each page by its address."""
-    model = url_filter.train(url_filter.labelled_urls(spark))
+    model = url_filter.train(url_filter.labelled_urls(url_filter.known_sites(spark)))
     return url_filter.judge_urls(read_table(spark, folder, "pages"), RULES, model)
 
 

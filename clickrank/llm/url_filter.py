@@ -1,8 +1,8 @@
 """URL filter: domain rules first, then a classifier on hashed character n-grams.
 
 Addresses that no rule fits are judged by a logistic regression over the
-character n-grams of host and path, trained from a small labelled table of
-addresses.  Splitting, hashing, training and scoring are all Spark SQL and
+character n-grams of host and path, trained from a labelled table of site
+names.  Splitting, hashing, training and scoring are all Spark SQL and
 Spark ML, so nothing leaves the JVM.
 
 Rules: the host runs from the first ``://`` to the next ``/``, ``?``, ``#`` or
@@ -13,7 +13,9 @@ and is judged by the classifier like any other.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -25,18 +27,8 @@ from pyspark.sql import functions as F
 ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
 
-#: Site names for the labelled table: kinds of sites a text corpus leaves out, and ordinary ones.
-UNWANTED_SITES = ("free-bets", "casino-win", "online-casino", "poker-bonus", "slots-jackpot", "adult-x", "xxx-videos",
-                  "hot-cams", "cheap-pills", "pharma-deals", "ads-track", "click-ads", "banner-track", "spam-farm",
-                  "link-farm", "seo-spam", "replica-watches", "payday-loans", "crack-serials", "free-download-keys")
-ORDINARY_SITES = ("daily-news", "city-library", "open-science", "history-museum", "garden-notes", "river-school",
-                  "weather-report", "recipes", "travel-diary", "health-advice", "local-theatre", "math-lessons",
-                  "music-review", "code-journal", "bird-watching", "book-club", "the-press", "research-archive",
-                  "sports-results", "family-doctor", "herald", "tribune", "gazette", "observer", "university", "institute",
-                  "college", "parliament", "embassy", "hospital", "orchestra", "cathedral", "observatory", "botanica",
-                  "northshore", "riverton", "thornbury", "oakfield", "westminster", "hertha", "theater", "thesaurus",
-                  "athena", "ethnology", "methods", "weather", "brothers", "southern", "nothing", "anthology", "tinted",
-                  "station", "nation", "motion", "printing", "blending", "landing", "stories", "letters", "winter")
+#: Common kinds of sites that a text corpus leaves out, and ordinary ones (``site,unwanted``).
+SITES_FILE = Path(__file__).with_name("labelled_sites.csv")
 
 
 class Rule(NamedTuple):
@@ -53,18 +45,20 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), path
 
 
-def labelled_urls(spark: SparkSession) -> DataFrame:
-    """A small labelled table (``url, unwanted``): both kinds of sites under the same endings and paths.
+def known_sites(spark: SparkSession) -> DataFrame:
+    """The site names that come with the library (``site, unwanted``)."""
+    with SITES_FILE.open(newline="") as lines:
+        return spark.createDataFrame([(row["site"], float(row["unwanted"])) for row in csv.DictReader(lines)], "site string, unwanted double")
 
-    Ordinary sites are the larger part, so an address that looks like neither is allowed.
-    """
-    def urls(sites: Sequence[str], unwanted: float) -> DataFrame:
-        return spark.createDataFrame([(site, unwanted) for site in sites], "site string, unwanted double")
 
+def labelled_urls(sites: DataFrame) -> DataFrame:
+    """Addresses to learn from (``url, unwanted``): all ``sites`` under the same endings and paths.
+
+    Where ordinary sites are the larger part, an address that looks like neither is allowed.
+    """
     endings = F.explode(F.array(*[F.lit(x) for x in (".com", ".net", ".org", ".example.com")]))
     paths = F.explode(F.array(*[F.lit(x) for x in ("", "/en/12", "/de/345.html", "/fr/6", "/es/78/", "/about")]))
-    return (urls(UNWANTED_SITES, 1.0).union(urls(ORDINARY_SITES, 0.0))
-            .select("site", "unwanted", endings.alias("ending")).select("*", paths.alias("path"))
+    return (sites.select("site", "unwanted", endings.alias("ending")).select("*", paths.alias("path"))
             .select(F.concat(F.lit("https://www."), "site", "ending", "path").alias("url"), "unwanted"))
 
 

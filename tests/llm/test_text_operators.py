@@ -14,6 +14,7 @@ from clickrank.llm import (
 )
 from clickrank.llm.ngram_trie import EliasFano
 from clickrank.llm.suffix_array import suffix_array
+from clickrank.tables import read_table
 from tests.llm import brute_force
 
 
@@ -188,7 +189,7 @@ def test_url_rules_and_classifier(spark):
     rules = (url_filter.Rule("allow", "org"), url_filter.Rule("block", "example.org", "/es/"))
     urls = [(1, "https://A.Example.ORG/es/1?x"), (2, "http://example.org/es"), (3, "http://notexample.org/es/"), (4, "https://b.org"),
             (5, "https://free-bets.example.net/de/1"), (6, "https://city-library.net/en/12"), (7, None), (8, "no address"), (9, "x://h#/p"), (9, "x://h#/p")]
-    model = url_filter.train(url_filter.labelled_urls(spark))
+    model = url_filter.train(url_filter.labelled_urls(url_filter.known_sites(spark)))
     got = [tuple(row) for row in url_filter.judge_urls(spark.createDataFrame(urls, "page_id long, url string"), rules, model).orderBy("page_id").collect()]
     assert got[:4] == [(1, "a.example.org", "/es/1", "example.org/es/", "block"), (2, "example.org", "/es", "org/", "allow"),
                        (3, "notexample.org", "/es/", "org/", "allow"), (4, "b.org", "", None, got[3][4])]
@@ -196,6 +197,23 @@ def test_url_rules_and_classifier(spark):
     assert [row[1:4] for row in got[6:]] == [("", "", None), ("", "", None), ("h", "", None), ("h", "", None)]
 
 
+def test_sites_left_out_of_training_are_judged(spark):
+    sites = url_filter.known_sites(spark)
+    left_out = F.crc32(F.col("site").cast("binary")) % 4 == 1
+    model = url_filter.train(url_filter.labelled_urls(sites.where(~left_out)))
+    pages = sites.where(left_out).select("unwanted", F.col("site").alias("page_id"), F.concat(F.lit("https://"), "site", F.lit(".net/a")).alias("url"))
+    verdicts = {row["page_id"]: row["verdict"] for row in url_filter.judge_urls(pages, (), model).collect()}
+    for unwanted, verdict, least in ((1.0, "block", 0.5), (0.0, "allow", 0.9)):
+        names = [row["page_id"] for row in pages.where(F.col("unwanted") == unwanted).collect()]
+        assert np.mean([verdicts[name] == verdict for name in names]) >= least
+
+
+def test_labelled_sites_are_not_the_judged_ones(spark, small_dir):
+    host, _ = url_filter.host_and_path(F.col("url"))
+    names = read_table(spark, small_dir, "pages").select(F.explode(F.split(host, r"\.")).alias("site"))
+    assert url_filter.known_sites(spark).join(names, "site", "left_semi").collect() == []
+
+
 def everything(spark, docs, ranks_path) -> dict:
     """Each operator applied to ``docs``."""
     plain, labels = docs.select("doc_id", "text"), docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
