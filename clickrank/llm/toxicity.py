@@ -9,8 +9,10 @@ highest of its windows, so one toxic passage in a very long text counts.
 Training follows the same rule: of each labelled text, the window that now
 scores highest learns the text's label.
 
-Rules: words are runs of a-z and non-ASCII characters in lower case; a null text, or one without a
-word, has score 0; rows that repeat are scored alike.
+Rules: words are runs of a-z and non-ASCII characters in lower case; in scripts
+without spaces every two neighbouring characters are a word, and other runs of
+more than 24 characters are read in short overlapping pieces; a null text, or one
+without a word, has score 0; rows that repeat are scored alike.
 """
 
 from __future__ import annotations
@@ -28,25 +30,41 @@ from clickrank.llm.samples import held_out, per_class
 
 WINDOW, STRIDE = 48, 40
 WORDS, GRAMS, WIDTH, STATES = 1 << 15, 1 << 12, 8, 8
-MOST_GRAMS = 16
+LONGEST_WORD, PIECE = 24, 4
 WINDOWS_AT_ONCE = 1024
 #: Distinct words a task remembers; when full, it starts afresh.
 CACHE_ENTRIES = 300_000
 _runs = re.compile(rb"[a-z\x80-\xff]+").findall
+_long_runs = re.compile(r"[a-z\x80-\U0010ffff]{%d,}" % (LONGEST_WORD + 1))
+#: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+_unspaced = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]+")
 
 Model = dict[str, np.ndarray]
 
 
+def _pieces(run: str, size: int) -> str:
+    """Pieces of ``size`` characters, one from every half piece on, with spaces around them."""
+    return f" {' '.join(run[at:at + size] for at in range(0, max(len(run) - size, 0) + size // 2, size // 2))} "
+
+
 def words_of(text: str | None) -> list[bytes]:
-    return _runs(text.lower().encode()) if text else []
+    if not text:
+        return []
+    text = text.lower()
+    if not text.isascii():
+        text = _unspaced.sub(lambda run: _pieces(run[0], 2), text)
+    words = _runs(text.encode())
+    if len(max(words, key=len, default=b"")) > LONGEST_WORD:
+        words = _runs(_long_runs.sub(lambda run: _pieces(run[0], PIECE), text).encode())
+    return words
 
 
 def word_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For each word its embedding row and its trigram rows (padded with ``GRAMS``)."""
+    """For each word its embedding row and the rows of all its trigrams (padded with ``GRAMS``)."""
     own = np.array([zlib.crc32(word) % WORDS for word in words], np.int64)
-    grams = np.full((len(words), MOST_GRAMS), GRAMS, np.int64)
+    grams = np.full((len(words), max(map(len, words), default=0)), GRAMS, np.int64)
     for row, word in zip(grams, words, strict=True):
-        codes = b"^%b$" % word[:MOST_GRAMS]
+        codes = b"^%b$" % word
         mixed = [((a * 31 + b) * 31 + c) * 2654435761 >> 8 & GRAMS - 1 for a, b, c in zip(codes, codes[1:], codes[2:], strict=False)]
         row[:len(mixed)] = mixed
     return own, grams
@@ -162,7 +180,7 @@ def _gradients(model: Model, own: np.ndarray, grams: np.ndarray, steps: np.ndarr
     d_word = _scatter(number[real], d_x[real], (len(used), 2 * WIDTH))
     share = d_word[:, WIDTH:] / np.maximum((grams < GRAMS).sum(axis=1, keepdims=True), 1)
     found["words"] = _scatter(own, d_word[:, :WIDTH], model["words"].shape)
-    found["grams"] = _scatter(grams.ravel(), np.repeat(share, MOST_GRAMS, axis=0), model["grams"].shape)
+    found["grams"] = _scatter(grams.ravel(), np.repeat(share, grams.shape[1], axis=0), model["grams"].shape)
     found["grams"][GRAMS] = 0
     return found
 

@@ -185,6 +185,23 @@ def test_toxic_words_are_learned():
     assert scores[100:].tolist() == [0.0, 0.0]
 
 
+@pytest.mark.parametrize(("parts", "insult"), [("天地人山水火木金土日月星風雨花草", "鬼畜"), (["alpha", "beta", "gamma", "delta", "mu"], "vilething")])
+def test_toxic_words_are_found_anywhere_in_text_without_spaces(parts, insult):
+    dice = random.Random(8)
+    def texts(n):
+        labels = [i % 2 for i in range(n)]
+        return ["".join([*dice.choices(parts, k=dice.randint(12, 30)), insult if label else "", *dice.choices(parts, k=9)])
+                for label in labels], labels  # the texts and insults are made up for the test
+    model = toxicity.fit(*texts(300))
+    held, labels = texts(100)
+    assert np.mean((toxicity.scorer(model)(held) >= 0.5) == np.array(labels, bool)) > 0.95
+
+
+def test_long_words_keep_all_trigrams():
+    _, grams = toxicity.word_features([b"abcdefghijklmnopqrstuvwx", b"abcdefghijklmnopqrstuvwy"])
+    assert grams.shape == (2, 24) and (grams < toxicity.GRAMS).all() and (grams[0] != grams[1]).any()
+
+
 def test_url_rules_and_classifier(spark):
     rules = (url_filter.Rule("allow", "org"), url_filter.Rule("block", "example.org", "/es/"))
     urls = [(1, "https://A.Example.ORG/es/1?x"), (2, "http://example.org/es"), (3, "http://notexample.org/es/"), (4, "https://b.org"),
