@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from clickrank.llm.samples import held_out, per_class
 
-WINDOW, STRIDE = 48, 40
+#: Windows overlap by half, so every passage of up to 24 words lies whole in one of them.
+WINDOW, STRIDE = 48, 24
 WORDS, GRAMS, WIDTH, STATES = 1 << 15, 1 << 12, 8, 8
 LONGEST_WORD, PIECE = 24, 4
 WINDOWS_AT_ONCE = 1024

@@ -202,6 +202,12 @@ def test_long_words_keep_all_trigrams():
     assert grams.shape == (2, 24) and (grams < toxicity.GRAMS).all() and (grams[0] != grams[1]).any()
 
 
+def test_passages_of_half_a_window_lie_whole_in_one():
+    for n in (24, 48, 49, 200):
+        windows = [set(window.tolist()) for window in toxicity.windows_of(np.arange(n))]
+        assert all(any(set(range(at, at + 24)) <= window for window in windows) for at in range(n - 23))
+
+
 def test_url_rules_and_classifier(spark):
     rules = (url_filter.Rule("allow", "org"), url_filter.Rule("block", "example.org", "/es/"))
     urls = [(1, "https://A.Example.ORG/es/1?x"), (2, "http://example.org/es"), (3, "http://notexample.org/es/"), (4, "https://b.org"),
