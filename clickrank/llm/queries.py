@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.llm import (
-    byte_bpe, decontamination, exact_dedup, language_id, lm_scoring, repeated_spans, sharding, simhash, toxicity, url_filter,
+    byte_bpe, decontamination, exact_dedup, jaccard_join, language_id, lm_scoring, repeated_spans, sharding, simhash, token_alignment, toxicity,
+    url_filter, vector_codes,
 )
 from clickrank.llm.samples import held_out
 from clickrank.llm.url_filter import ALLOW, BLOCK, Rule
@@ -92,3 +93,26 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The document that stays for each text, and how many documents share it."""
     return exact_dedup.duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of each embedding, its distance from the original, and that distance summed over its label."""
+    encoded, codebooks = vector_codes.encode_vectors(read_table(spark, folder, "embeddings"))
+    digits = F.transform("codes", lambda code: F.lower(F.lpad(F.hex(code), 2, "0")))
+    return vector_codes.label_errors(encoded).select(
+        F.col("key").alias("vec_id"), F.concat_ws("", digits).alias("code"), "error", "label_error",
+        F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers cover each other in each document."""
+    names = os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_texts(read_table(spark, folder, "documents"), os.path.join(names, "byte_bpe_50k.tiktoken"),
+                                          os.path.join(names, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", F.lit("")).otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def similar_text_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest id among the documents that share nine tenths of their three-word shingles with each other."""
+    return jaccard_join.link_similar(read_table(spark, folder, "documents"), shingle_words=3, percent=90)

@@ -104,3 +104,66 @@ def language_model(docs: list[tuple], prior: float) -> dict:
     return {i: (len(words), sum(counts[w] > 0 for w in words), total, sum(math.log10(share(w)) for w in words),
                 sum(math.log10((pairs[c, w] + prior * share(w)) / (before(c) + prior)) for c, w in zip(["start", *words], words, strict=False)))
             for i, words in split.items()}
+
+
+def similar_groups(docs: list[tuple], size: int, percent: int) -> dict:
+    """``doc_id``: number of shingles and the smallest id reachable over similar texts."""
+    sets = {}
+    for doc_id, text in docs:
+        words = SPACE.findall(lowered(text).encode())
+        sets[doc_id] = {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
+    root = {i: i for i in sets}
+    for a in sorted(sets):
+        for b in sorted(sets):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = {i: low if r == high else r for i, r in root.items()}
+    return {i: (len(sets[i]), root[i]) for i in sets}
+
+
+def vector_codes(rows: list[tuple], parts: int, entries: int, rounds: int) -> dict:
+    """``key``: codes and error, comparing every part with every entry."""
+    kept = sorted((key, [math.floor(256 * x) for x in vector]) for key, vector, _ in rows
+                  if vector and all(x is not None and math.isfinite(x) for x in vector))
+    width = len(kept[0][1]) // parts
+    cut = lambda vector: [vector[p * width:(p + 1) * width] for p in range(parts)]
+    books = [[cut(vector)[p] for _, vector in kept[:entries]] for p in range(parts)]
+    gap = lambda x, y: sum((a - b) ** 2 for a, b in zip(x, y, strict=True))
+    nearest = lambda part, book: min((gap(part, entry), i) for i, entry in enumerate(book))
+    for _ in range(rounds):
+        for p, book in enumerate(books):
+            chosen = [(nearest(cut(vector)[p], book)[1], cut(vector)[p]) for _, vector in kept]
+            for i in range(len(book)):
+                own = [part for entry, part in chosen if entry == i]
+                if own:
+                    book[i] = [sum(column) // len(own) for column in zip(*own, strict=True)]
+    out = {}
+    for key, vector in kept:
+        found = [nearest(part, book) for part, book in zip(cut(vector), books, strict=True)]
+        out[key] = ([i for _, i in found], sum(d for d, _ in found))
+    return out
+
+
+def aligned_tokens(docs: list[tuple], first, second) -> dict:
+    """``doc_id``: tokens of either side, groups, links, best links, sum of counts, groups as text.
+
+    ``first`` and ``second`` turn a text into ``[(id, bytes), ...]``.
+    """
+    found, texts = {}, Counter()
+    for doc_id, text in docs:
+        a, b = (first(text), second(text)) if text else ([], [])
+        if any(b"".join(part for _, part in side) != f" {text}".encode() for side in (a, b)):
+            a = b = []
+        ends = [[sum(len(part) for _, part in side[:i + 1]) for i in range(len(side))] for side in (a, b)]
+        links = [(a[i][0], b[j][0]) for i, end in enumerate(ends[0]) for j, other in enumerate(ends[1])
+                 if min(end, other) > max(end - len(a[i][1]), other - len(b[j][1]))]
+        cuts = [0, *sorted(set(ends[0]) & set(ends[1]))]
+        ids = lambda side, spots, low, high: ",".join(str(one) for (one, _), end in zip(side, spots, strict=True) if low < end <= high)
+        groups = [f"{ids(a, ends[0], low, high)}|{ids(b, ends[1], low, high)}" for low, high in zip(cuts, cuts[1:], strict=False)]
+        found[doc_id] = (len(a), len(b), groups, links)
+        texts.update(set(links))
+    best = {}
+    for (a, _), n in texts.items():
+        best[a] = max(best.get(a, 0), n)
+    return {i: (n_a, n_b, len(groups), len(links), sum(texts[link] == best[link[0]] for link in links), sum(texts[link] for link in links), ";".join(groups))
+            for i, (n_a, n_b, groups, links) in found.items()}
