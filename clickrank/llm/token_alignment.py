@@ -27,15 +27,18 @@ from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
+import regex
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.llm.byte_bpe import SPLIT_PATTERN, read_ranks, slices
+from clickrank.llm.byte_bpe import SPLIT_PATTERN, merge, read_ranks, slices
 from clickrank.session import checkpoint_dir
 
 WORD_START = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
+#: Characters from which on a word is merged here: the encoder's own splitting runs out of stack on very long blanks.
+LONG_WORD = 20_000
 #: Distinct words whose alignment a task remembers; when exceeded, it starts afresh.
 WORDS_KEPT = 400_000
 #: Id pairs whose counts a task collects before it passes them on.
@@ -50,12 +53,14 @@ class ByteTokens:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.encode_one = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.ranks, self.split = ranks, regex.compile(SPLIT_PATTERN).findall
         self.bytes = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.bytes[rank] = token
 
     def encode(self, words: list[str]) -> list[list[int]]:
-        return [self.encode_one(word) for word in words]
+        return [self.encode_one(word) if len(word) < LONG_WORD else [i for piece in self.split(word) for i in merge(piece.encode(), self.ranks)]
+                for word in words]
 
 
 class PieceTokens:

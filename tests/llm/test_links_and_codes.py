@@ -101,6 +101,16 @@ def test_match_ends():
         assert [x for x, own in zip(a, in_a, strict=True) if own] == sorted(set(a) & set(b)) == [x for x, own in zip(b, in_b, strict=True) if own]
 
 
+def test_very_long_words():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    tokens = token_alignment.ByteTokens(token_alignment.read_ranks(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"))
+    long = " " + "abcé" * 8_000 + "\n\n" + "1" * 9_000
+    assert tokens.encode([long])[0] == tokens.encode_one(long)
+    blanks = " " * 1_000_000
+    assert b"".join(tokens.bytes[i] for i in tokens.encode([blanks])[0]) == blanks.encode()
+
+
 @pytest.mark.parametrize("pairs_at_once", [token_alignment.PAIRS_AT_ONCE, 50])
 def test_token_alignment(spark, pairs_at_once):
     if "TOKENIZER_DIR" not in os.environ:
