@@ -4,6 +4,7 @@
     area-top3      INPUT --store DIR [--quarantine DIR] [--strict] [--as-written] [-n 3] [--sep S]
     load-events    INPUT --out DIR [--strict]
     funnel-update  INPUT --state DIR               (count newly landed files once into running totals)
+    store-refresh  INPUT --state DIR               (nightly: count new files, publish both rankings together)
     query          NAME --tables DIR --out DIR     (any query of clickrank.plans.catalog)
 
 INPUT is a folder (or glob) of JSON-lines files.  The reports publish their
@@ -22,6 +23,7 @@ from clickrank.plans.catalog import QUERIES
 from clickrank.plans.raw_reports import run_area_report, run_category_report, run_load
 from clickrank.session import build_session
 from clickrank.sinks.incremental import IncrementalFunnel
+from clickrank.sinks.nightly import StoreRefresh
 from clickrank.sources.lines import read_numbered_lines
 
 
@@ -46,6 +48,9 @@ def _parser() -> argparse.ArgumentParser:
     p = sub.add_parser("funnel-update")
     p.add_argument("input")
     p.add_argument("--state", required=True)
+    p = sub.add_parser("store-refresh")
+    p.add_argument("input")
+    p.add_argument("--state", required=True)
     p = sub.add_parser("query")
     p.add_argument("name", choices=sorted(QUERIES))
     p.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
@@ -59,6 +64,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "query":
         QUERIES[args.name](spark, args.tables).write.mode("errorifexists").parquet(args.out)
         return 0
+    if args.job == "store-refresh":
+        job = StoreRefresh(spark, args.state)
+        print(f"{job.run(args.input)} new files; {job.lost_rows().count()} area rows lost to a shared row key")
+        return 0
     lines = read_numbered_lines(spark, args.input, full_names=args.job == "funnel-update")
     if args.job == "funnel-update":
         job = IncrementalFunnel(spark, args.state)

@@ -15,6 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.functions.events import utc_day
+from clickrank.operators.sessions import consecutive_pairs
+from clickrank.session import checkpoint_dir
+
 CELL_KEY = ("table_name", "row_key", "family", "qualifier")
 DELETE = "delete"
 
@@ -67,6 +71,29 @@ def merge_store(store_cells: DataFrame, puts: DataFrame) -> DataFrame:
     return live_cells(latest_versions(versions)).select(*CELL_KEY, "value")
 
 
+def cell_history(versions: DataFrame) -> DataFrame:
+    """``cell key, valid_from, valid_to, value``: the stretches of time in which a cell held one value.
+
+    Of several changes at one time only the winner counts, and a change to the value already held is none.
+    ``valid_to`` is null while a value lasts.  Neighbouring changes are paired by day, so the history of a
+    cell that changes all the time is not sorted in one task.
+    """
+    checkpoint_dir(versions.sparkSession)
+    value = F.struct((F.col("op") != F.lit(DELETE)).alias("present"), F.when(F.col("op") != F.lit(DELETE), F.col("value")).alias("value"))
+    states = (versions.groupBy(F.struct(*CELL_KEY).alias("cell"), "ts").agg(F.max_by(value, F.struct("is_mutation", "put_id")).alias("state"))
+              .select("cell", F.struct("ts", "state").alias("at")).checkpoint())
+
+    def pairs(rows: DataFrame) -> DataFrame:
+        return consecutive_pairs(rows, "cell", F.col("at.ts"), F.col("at"), utc_day("at.ts"))
+
+    changed = pairs(states).where(F.col("from_value.state") != F.col("to_value.state")).select("cell", F.col("to_value").alias("at"))
+    changes = changed.union(states.groupBy("cell").agg(F.min("at"))).checkpoint()
+    ended = pairs(changes).select("cell", F.col("from_value").alias("at"), F.col("to_value.ts").alias("valid_to"))
+    lasting = changes.groupBy("cell").agg(F.max("at").alias("at")).withColumn("valid_to", F.lit(None).cast("timestamp"))
+    return (ended.union(lasting).where("at.state.present")
+            .select("cell.*", F.col("at.ts").alias("valid_from"), "valid_to", F.col("at.state.value").alias("value")))
+
+
 def cells_to_rows(cells: DataFrame, key_pattern: str, qualifiers: dict[str, str],
                   integer_qualifiers: tuple[str, ...] = ()) -> DataFrame:
     """Pivot cells back to one row per row key.

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from clickrank.plans import analytics, landed, models, raw_reports, store_log
+from clickrank.plans import analytics, audits, landed, models, raw_reports, store_log
 from clickrank.streaming import reports, upkeep, windows
 
 QUERIES = {
     "category_top10": raw_reports.category_top10,
+    "area_ranking_as_written_cells": raw_reports.area_ranking_as_written_cells,
+    "category_top10_history": audits.category_top10_history,
+    "area_name_resolution": audits.area_name_resolution,
+    "product_catalog": audits.product_catalog,
+    "category_ranking_dirt_effect": audits.category_ranking_dirt_effect,
+    "store_cell_history": store_log.store_cell_history,
+    "store_table_versions": store_log.store_table_versions,
+    "published_ranking_changes": store_log.published_ranking_changes,
     "category_ranking_as_written": raw_reports.category_ranking_as_written,
     "area_top3": raw_reports.area_top3,
     "area_ranking_as_written": raw_reports.area_ranking_as_written,

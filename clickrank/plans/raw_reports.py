@@ -8,6 +8,8 @@ it to the cell store as a full refresh.
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,10 +51,11 @@ def run_category_report(lines: DataFrame, store_dir: str, quarantine_dir: str |
     returned rows come from one computation.
     """
     checkpoint_dir(lines.sparkSession)
-    parsed = _report_input(lines, CATEGORY_FIELDS, INVALID_FOR_CATEGORY, strict, quarantine_dir)
-    ranking = category_top_n(valid_for_category(parsed), n, as_written=as_written).checkpoint(eager=True)
-    if publish:
-        store.publish_categories(ranking, store_dir)
+    with store.recorded_run(lines.sparkSession, store_dir, store.TOP10_TABLE) if publish else nullcontext() as run_id:
+        parsed = _report_input(lines, CATEGORY_FIELDS, INVALID_FOR_CATEGORY, strict, quarantine_dir)
+        ranking = category_top_n(valid_for_category(parsed), n, as_written=as_written).checkpoint(eager=True)
+        if publish:
+            store.publish_categories(ranking, store_dir, run_id)
     return ranking
 
 
@@ -61,10 +64,11 @@ def run_area_report(lines: DataFrame, store_dir: str, quarantine_dir: str | None
                     publish: bool = True) -> DataFrame:
     """Area top ``n`` from raw lines; publishes table ``top3`` unless ``publish`` is false."""
     checkpoint_dir(lines.sparkSession)
-    parsed = _report_input(lines, AREA_FIELDS, INVALID_FOR_AREA, strict, quarantine_dir)
-    ranking = area_top_n(valid_for_area(parsed), n, as_written=as_written).checkpoint(eager=True)
-    if publish:
-        store.publish_areas(ranking, store_dir, sep=sep)
+    with store.recorded_run(lines.sparkSession, store_dir, store.TOP3_TABLE) if publish else nullcontext() as run_id:
+        parsed = _report_input(lines, AREA_FIELDS, INVALID_FOR_AREA, strict, quarantine_dir)
+        ranking = area_top_n(valid_for_area(parsed), n, as_written=as_written).checkpoint(eager=True)
+        if publish:
+            store.publish_areas(ranking, store_dir, sep, run_id)
     return ranking
 
 
@@ -109,6 +113,15 @@ def area_ranking_cells(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_table(spark, store_dir, store.TOP3_TABLE)
 
 
+def area_ranking_as_written_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Contents of store table ``top3`` if areas were cleaned by the literal rule.
+
+    Of rows that share a row key, the one with the longest area stays.
+    """
+    stored, _ = store.one_row_per_key(area_ranking_as_written(spark, folder))
+    return store.area_cells(stored)
+
+
 def run_load(lines: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
     """Write typed events to ``<out>/kind=events`` and invalid lines to ``<out>/kind=quarantine``.
 

@@ -17,14 +17,17 @@ retention policy to remove.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickrank.functions.cells import count_text, glued_key, rank_key
+from clickrank.operators.ranking import global_rank
 
 CELL_COLUMNS = ("row_key", "family", "qualifier", "value")
+CELLS_SCHEMA = "row_key string, family string, qualifier string, value string"
 
 TOP10_TABLE, TOP10_FAMILY = "top10", "top10_category"
 TOP3_TABLE, TOP3_FAMILY = "top3", "top3_area_count"
@@ -60,6 +63,14 @@ def area_cells(ranking: DataFrame, sep: str = "") -> DataFrame:
     return to_cells(rows, glued_key("area", "product_id", sep=sep), TOP3_FAMILY, TOP3_QUALIFIERS)
 
 
+def one_row_per_key(ranking: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ranked area rows that can be stored, and those lost because a row with a longer area has the same row key."""
+    keyed = ranking.where(F.col("product_id").isNotNull()).withColumn("row_key", glued_key("area", "product_id"))
+    longest = Window.partitionBy("row_key").orderBy(F.desc(F.length("area")))
+    numbered = keyed.withColumn("_place", F.row_number().over(longest))
+    return numbered.where("_place = 1").drop("_place"), numbered.where("_place > 1").drop("_place")
+
+
 def check_unique_keys(cells: DataFrame) -> None:
     """Raise if two cells share row key and qualifier (distinct rows would overwrite each other)."""
     dup = (cells.groupBy("row_key", "qualifier").agg(F.count(F.lit(1)).alias("rows"))
@@ -104,13 +115,70 @@ def current_commit(spark: SparkSession, base: str):
     return spark.read.parquet(f"{base}/_commits/number={max(numbers)}").first() if numbers else None
 
 
-def publish_table(cells: DataFrame, store: str, table: str, columns=CELL_COLUMNS) -> str:
+def committed_versions(spark: SparkSession, base: str) -> list[str]:
+    """All versions ever committed under ``base``, oldest first."""
+    numbers = sorted(_commit_numbers(spark, base))
+    if not numbers:
+        return []
+    commits = spark.read.parquet(f"{base}/_commits").select("number", "version").collect()
+    return [row["version"] for row in sorted(commits)]
+
+
+def table_versions(runs: DataFrame, cells: DataFrame) -> DataFrame:
+    """``runs`` with the ``version`` each committed run made of its table (from 1, null for failed runs) and its ``cell_count``."""
+    written = cells.select("run_id", "row_key", "family", "qualifier").distinct().groupBy("run_id").agg(F.count(F.lit(1)).alias("cell_count"))
+    done = global_rank(runs.where(F.col("committed_at").isNotNull()).select("run_id", "table_name", "committed_at"),
+                       [F.col("table_name"), F.col("committed_at"), F.col("run_id")], "place")
+    first = done.groupBy("table_name").agg(F.min("place").alias("first"))
+    numbered = done.join(F.broadcast(first), "table_name").select("run_id", (F.col("place") - F.col("first") + 1).alias("version"))
+    return (runs.join(numbered, "run_id", "left").join(written, "run_id", "left")
+            .select("run_id", "table_name", "version", "started_at", "committed_at", F.coalesce("cell_count", F.lit(0)).cast("long").alias("cell_count"), "error"))
+
+
+def publish_table(cells: DataFrame, store: str, table: str, columns=CELL_COLUMNS, run_id: int | None = None) -> str:
     """Replace ``table`` in ``store`` with ``cells``; returns the new version name.
 
-    The new version becomes visible only after its data has been written.
+    The new version becomes visible only after its data has been written.  Its commit names the ``run_id``
+    of :func:`recorded_run`, if given.
     """
     base = f"{store.rstrip('/')}/{table}"
-    return commit_version({"cells": cells.select(*columns)}, base)
+    return commit_version({"cells": cells.select(*columns)}, base, note="" if run_id is None else str(run_id))
+
+
+def _record(spark: SparkSession, store: str, kind: str, run_id: int, table: str, text: str | None) -> None:
+    (spark.createDataFrame([(run_id, table, text)], "run_id long, table_name string, error string").withColumn("at", F.current_timestamp())
+     .coalesce(1).write.parquet(f"{store.rstrip('/')}/_runs/kind={kind}/run={run_id}"))
+
+
+@contextmanager
+def recorded_run(spark: SparkSession, store: str, table: str) -> Iterator[int]:
+    """A run that is to replace ``table``: gives its id, and leaves a record whatever becomes of it.
+
+    The start is recorded first, so a run that is killed shows as one that never committed.  An error is recorded too.
+    """
+    run_id = uuid.uuid4().int >> 65
+    _record(spark, store, "start", run_id, table, None)
+    try:
+        yield run_id
+    except Exception as error:
+        _record(spark, store, "error", run_id, table, str(error)[:2000])
+        raise
+
+
+def recorded_versions(spark: SparkSession, store: str, tables=(TOP10_TABLE, TOP3_TABLE)) -> DataFrame:
+    """All recorded runs of a store, as :func:`table_versions` returns them."""
+    base = store.rstrip("/")
+    records = spark.read.schema("run_id long, table_name string, error string, at timestamp, kind string").parquet(f"{base}/_runs")
+    runs = records.groupBy("run_id", "table_name").agg(F.min(F.when(F.col("kind") == "start", F.col("at"))).alias("started_at"), F.max("error").alias("error"))
+    commits, cells = spark.createDataFrame([], "run_id long, committed_at timestamp"), spark.createDataFrame([], f"run_id long, {CELLS_SCHEMA}")
+    for table in tables:
+        if _commit_numbers(spark, f"{base}/{table}"):
+            made = spark.read.parquet(f"{base}/{table}/_commits").where("note != ''").select(F.col("note").cast("long").alias("run_id"), "committed_at", "version")
+            commits = commits.union(made.select("run_id", "committed_at"))
+            version = F.element_at(F.split("_metadata.file_path", "/"), -3)
+            written = spark.read.schema(CELLS_SCHEMA).parquet(f"{base}/{table}/v*/cells").select("*", version.alias("version"))
+            cells = cells.union(written.join(made, "version").select("run_id", *CELL_COLUMNS))
+    return table_versions(runs.join(commits, "run_id", "left"), cells)
 
 
 def current_version(spark: SparkSession, store: str, table: str) -> str | None:
@@ -122,17 +190,17 @@ def read_table(spark: SparkSession, store: str, table: str) -> DataFrame:
     """The current contents of a published table (empty if never published)."""
     version = current_version(spark, store, table)
     if version is None:
-        return spark.createDataFrame([], "row_key string, family string, qualifier string, value string")
+        return spark.createDataFrame([], CELLS_SCHEMA)
     return spark.read.parquet(f"{store.rstrip('/')}/{table}/{version}/cells")
 
 
-def publish_categories(ranking: DataFrame, store: str) -> str:
+def publish_categories(ranking: DataFrame, store: str, run_id: int | None = None) -> str:
     """Publish the category ranking as table ``top10`` (full refresh)."""
-    return publish_table(category_cells(ranking), store, TOP10_TABLE)
+    return publish_table(category_cells(ranking), store, TOP10_TABLE, run_id=run_id)
 
 
-def publish_areas(ranking: DataFrame, store: str, sep: str = "") -> str:
+def publish_areas(ranking: DataFrame, store: str, sep: str = "", run_id: int | None = None) -> str:
     """Publish the area ranking as table ``top3``; fails without writing on a row-key collision."""
     cells = area_cells(ranking, sep)
     check_unique_keys(cells)
-    return publish_table(cells, store, TOP3_TABLE)
+    return publish_table(cells, store, TOP3_TABLE, run_id=run_id)

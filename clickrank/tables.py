@@ -8,6 +8,8 @@ BEHAVIOR_LOG = "behavior_log"
 EVENT_LINES = "event_lines"
 CELL_PUTS = "cell_puts"
 STORE_CELLS = "store_cells"
+PUBLISH_RUNS = "publish_runs"
+PUBLISH_CELLS = "publish_cells"
 
 
 def table_path(folder: str, name: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from clickrank.session import build_session
 
-TABLES = ("behavior_log", "event_lines", "cell_puts", "store_cells")
+TABLES = ("behavior_log", "event_lines", "cell_puts", "store_cells", "publish_runs", "publish_cells")
 
 
 def data_root() -> str:

@@ -95,6 +95,15 @@ def test_area_as_written(spark, folder, ref):
     assert got == normalise(reference_area_top(ref, as_written=True))
 
 
+def test_area_as_written_cells(spark, folder, ref):
+    kept = {}
+    for area, product, views, _ in reference_area_top(ref, as_written=True):
+        if product is not None and len(area) >= len(kept.get(area + product, ("",))[0]):
+            kept[area + product] = (area, product, str(views))
+    expected = [(key, "top3_area_count", name, value) for key, row in kept.items() for name, value in zip(("area", "product_id", "viewCount"), row, strict=True)]
+    assert spark_rows(raw_reports.area_ranking_as_written_cells(spark, folder)) == normalise(expected)
+
+
 def test_load_event_lines(spark, folder, ref):
     valid = ref[ref["reason"].isna() | (ref["reason"] == "no_address")]
     expected = normalise(valid[list(EVENT_COLUMNS)].astype(object).where(valid[list(EVENT_COLUMNS)].notna(), None)
