@@ -23,7 +23,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from clickrank.llm.byte_bpe import SPLIT_PATTERN, merge, read_ranks, slices
 from clickrank.session import checkpoint_dir
 
-WORD_START = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
+WORD_START, BLANKS = re.compile(r"(?<=\S) (?=.)", re.DOTALL), re.compile(r"\s | \Z")
 #: Characters from which on a word is merged here: the encoder's own splitting runs out of stack on very long blanks.
 LONG_WORD = 20_000
 #: Distinct words whose alignment a task remembers; when exceeded, it starts afresh.
@@ -75,7 +75,7 @@ class PieceTokens:
             raise ValueError("a piece reaches from a word into the next one")
 
     def encode(self, words: list[str]) -> list[list[int]]:
-        return self.model.encode([word[1:] for word in words], num_threads=1)
+        return self.model.encode(words, num_threads=1)
 
 
 def match_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -103,16 +103,26 @@ def match_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(in_a, bool), np.frombuffer(in_b, bool)
 
 
+def split_words(text: str) -> list[str]:
+    """``text`` cut at the spaces that begin a word; the space in front of each word is left out."""
+    if not text:
+        return []
+    if not BLANKS.search(f" {text}"):
+        return text.split(" ")
+    first, *others = WORD_START.split(f" {text}")
+    return [first[1:], *others]
+
+
 def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    return np.fromiter((i for one in ids for i in one), np.int64, int(sizes.sum())), sizes
+    return np.fromiter(chain.from_iterable(ids), np.int64, int(sizes.sum())), sizes
 
 
 class Aligner:
     """Aligns texts word by word; remembers the words it has met.
 
     ``totals`` has a row per word: tokens of either side, groups, links, and whether it was
-    restored; ``links`` and ``link_ends`` hold the linked id pairs (first id * 2**32 + second id).
+    restored (groups are counted only if asked for); ``links`` and ``link_ends`` hold the linked id pairs (first id * 2**32 + second id).
     """
 
     def __init__(self, ranks: dict[bytes, int], model: bytes, with_groups: bool) -> None:
@@ -133,30 +143,34 @@ class Aligner:
         """Word numbers of all texts, one after the other, and how many each text has."""
         if len(self.numbers) > WORDS_KEPT:
             self.forget()
-        found = [np.fromiter(map(self.numbers.__getitem__, WORD_START.split(f" {text}") if text else ()), np.int64) for text in texts]
+        found = [np.fromiter(map(self.numbers.__getitem__, split_words(text or "")), np.int64) for text in texts]
         if len(self.numbers) > len(self.totals):
             self._learn([*islice(self.numbers, len(self.totals), None)])
         return np.concatenate([np.empty(0, np.int64), *found]), np.fromiter(map(len, found), np.int64, len(found))
 
     def _learn(self, fresh: list[str]) -> None:
-        sides = [self.first.encode(fresh), self.second.encode(fresh)]
-        good = np.fromiter((b"".join([self.first.bytes[i] for i in a]) == b"".join([self.second.bytes[i] for i in b]) == word.encode()
-                            for word, a, b in zip(fresh, *sides, strict=True)), bool, len(fresh))
-        if not good.all():
+        sides = [self.first.encode([f" {word}" for word in fresh]), self.second.encode(fresh)]
+        good = np.ones(len(fresh), bool)
+        whole = f" {' '.join(fresh)}".encode()
+        if any(b"".join(map(names.__getitem__, chain.from_iterable(side))) != whole for side, names in zip(sides, (self.first.bytes, self.second.bytes), strict=True)):
+            good = np.fromiter((b"".join([self.first.bytes[i] for i in a]) == b"".join([self.second.bytes[i] for i in b]) == f" {word}".encode()
+                                for word, a, b in zip(fresh, *sides, strict=True)), bool, len(fresh))
             sides = [[ids if fine else [] for ids, fine in zip(side, good, strict=True)] for side in sides]
         (a, n_a), (b, n_b) = map(_flat, sides)
         ends_a, ends_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
-        last_a, last_b = match_ends(ends_a.tolist(), ends_b.tolist())
         word_of = np.repeat(np.arange(len(fresh)), n_a)
-        ends = np.union1d(ends_a, ends_b)
+        ends = np.sort(np.concatenate((ends_a, ends_b)), kind="stable")
+        ends = ends[np.append(ends[1:] != ends[:-1], True)] if len(ends) else ends
         own = np.searchsorted(ends_a, ends)
         n_links = np.bincount(word_of[own], minlength=len(fresh))
         self.links = np.concatenate((self.links, a[own] * SECOND + b[np.searchsorted(ends_b, ends)]))
         self.link_ends = np.concatenate((self.link_ends, self.link_ends[-1] + np.cumsum(n_links)))
-        n_groups = np.bincount(word_of[last_a], minlength=len(fresh))
-        self.totals = np.concatenate((self.totals, np.stack((n_a, n_b, n_groups, n_links, good), axis=1)))
+        n_groups = np.zeros(len(fresh), np.int64)
         if self.with_groups:
+            last_a, last_b = match_ends(ends_a.tolist(), ends_b.tolist())
+            n_groups = np.bincount(word_of[last_a], minlength=len(fresh))
             self.groups += self._spell(a, b, last_a, last_b, n_a + n_b)
+        self.totals = np.concatenate((self.totals, np.stack((n_a, n_b, n_groups, n_links, good), axis=1)))
 
     def _spell(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray, sizes: np.ndarray) -> list[str]:
         """The groups of each word as text: ids of one side, a bar, ids of the other, a semicolon."""
