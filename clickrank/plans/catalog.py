@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from clickrank.plans import analytics, audits, landed, models, raw_reports, store_log
-from clickrank.streaming import reports, upkeep, windows
+from clickrank.streaming import carts, reports, upkeep, windows
 
 QUERIES = {
     "category_top10": raw_reports.category_top10,
@@ -89,6 +89,7 @@ QUERIES = {
     "stream_windowed_category_views": windows.stream_windowed_category_views,
     "stream_hourly_revenue": windows.stream_hourly_revenue,
     "stream_user_session_windows": windows.stream_user_session_windows,
+    "stream_cart_reminders": carts.stream_cart_reminders,
     "stream_dedup_events": upkeep.stream_dedup_events,
     "stream_store_upsert": upkeep.stream_store_upsert,
 }
