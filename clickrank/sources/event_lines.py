@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.functions.json_fields import EVENT_TEXT_FIELDS, is_json_object, parse_json_object
+from clickrank.functions.json_fields import is_json_object, parse_json_object
 
 NOT_JSON = "not_json"
 NO_EVENT_TYPE = "no_event_type"
@@ -42,7 +42,7 @@ class InvalidLineError(ValueError):
     """Raised in strict mode when an input line cannot be used."""
 
 
-def parse_event_lines(lines: DataFrame, fields=EVENT_TEXT_FIELDS) -> DataFrame:
+def parse_event_lines(lines: DataFrame, fields=EVENT_COLUMNS[2:]) -> DataFrame:
     """Add the parsed text ``fields`` and ``reason`` (null when valid for both reports).
 
     The parse runs once per line: the parsed struct is produced by a

@@ -1,11 +1,11 @@
 """Event-time windows over the event stream.
 
 Lateness is decided per row from the collector's clock: a row is late when
-``arrival_time`` is more than two hours after ``event_time``.  Rows are
-landed in arrival order and producer clocks run at most minutes ahead, so
-an event-time watermark a little over two hours behind the newest event
-never drops a row that is not late, while it lets Spark finalise windows
-and discard their state.
+``arrival_time`` is more than two hours after ``event_time``.  Window counts
+are added up from the parts that each micro-batch contributes, so they need no
+stream state, and neither a client's clock that runs ahead nor a file that lands
+days later makes other rows late.  A window is final once the stream has passed
+its end by two hours on the collector's clock.
 """
 
 from __future__ import annotations
@@ -13,14 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.functions.events import PURCHASE, VIEW, is_type
+from clickrank.functions.events import PURCHASE, VIEW, is_type, utc_hour_start
 from clickrank.operators.sessions import local_sessions, merge_intervals
 from clickrank.session import work_path
-from clickrank.streaming.tables import AppendLogTable, StreamTable, run_available, stream_parquet_table
+from clickrank.streaming.tables import PartialSumTable, StreamTable, run_available, stream_parquet_table
 from clickrank.tables import BEHAVIOR_LOG
 
 LATE_AFTER = "interval 2 hours"
-WATERMARK = "2 hours 15 minutes"
 
 
 def is_late(event: str = "event_time", arrival: str = "arrival_time") -> Column:
@@ -28,19 +27,20 @@ def is_late(event: str = "event_time", arrival: str = "arrival_time") -> Column:
 
 
 VIEWS_SCHEMA = "window_start timestamp, window_end timestamp, category_id string, views long"
+VIEWS_KEY = ("window_start", "window_end", "category_id")
 HOURLY_SCHEMA = "hour_start timestamp, purchases long, revenue double"
 
 
-def windowed_category_views_stream(events: DataFrame, table: AppendLogTable, checkpoint: str,
+def windowed_category_views_stream(events: DataFrame, table: PartialSumTable, checkpoint: str,
                                    minutes: int = 10):
     """Views per category in fixed ``minutes`` windows of event time (late rows excluded)."""
-    on_time = events.where(~is_late() & is_type(VIEW)).withWatermark("event_time", WATERMARK)
-    counts = (on_time.groupBy(F.window("event_time", f"{minutes} minutes"), "category_id")
-              .agg(F.count(F.lit(1)).alias("views"))
-              .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                      "category_id", "views"))
-    return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda batch, batch_id: table.append(batch, batch_id)))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = (batch.groupBy(F.window("event_time", f"{minutes} minutes"), "category_id")
+                  .agg(F.count(F.lit(1)).alias("views"), F.max("arrival_time").alias("newest")))
+        table.append(counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                                   "category_id", "views", "newest"), batch_id)
+
+    return events.where(~is_late() & is_type(VIEW)).writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
 
 
 def late_rows_stream(events: DataFrame, path: str, checkpoint: str):
@@ -52,27 +52,26 @@ def late_rows_stream(events: DataFrame, path: str, checkpoint: str):
 def stream_windowed_category_views(spark: SparkSession, folder: str) -> DataFrame:
     """Ten-minute view counts per category; rows over two hours late go to a side table."""
     base = work_path(spark, "stream_windowed_category_views")
-    table = AppendLogTable(spark, f"{base}/views", VIEWS_SCHEMA, ["window_start", "category_id"])
+    table = PartialSumTable(spark, f"{base}/views", VIEWS_SCHEMA, VIEWS_KEY)
     events = stream_parquet_table(spark, folder, BEHAVIOR_LOG)
     run_available(late_rows_stream(events, f"{base}/late", f"{base}/checkpoint_late"))
     run_available(windowed_category_views_stream(events, table, f"{base}/checkpoint"))
     return table.current()
 
 
-def hourly_revenue_stream(events: DataFrame, table: AppendLogTable, checkpoint: str):
+def hourly_revenue_stream(events: DataFrame, table: PartialSumTable, checkpoint: str):
     """Purchases and revenue per event-time hour, excluding late rows."""
-    buys = events.where(is_type(PURCHASE) & ~is_late()).withWatermark("event_time", WATERMARK)
-    hourly = (buys.groupBy(F.window("event_time", "1 hour"))
-              .agg(F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("revenue"))
-              .select(F.col("window.start").alias("hour_start"), "purchases", "revenue"))
-    return (hourly.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda batch, batch_id: table.append(batch, batch_id)))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.append(batch.groupBy(utc_hour_start("event_time").alias("hour_start"))
+                     .agg(F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("revenue"), F.max("arrival_time").alias("newest")), batch_id)
+
+    return events.where(is_type(PURCHASE) & ~is_late()).writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
 
 
 def stream_hourly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly purchase count and revenue from the event stream."""
     base = work_path(spark, "stream_hourly_revenue")
-    table = AppendLogTable(spark, f"{base}/hourly", HOURLY_SCHEMA, ["hour_start"])
+    table = PartialSumTable(spark, f"{base}/hourly", HOURLY_SCHEMA, ["hour_start"])
     run_available(hourly_revenue_stream(stream_parquet_table(spark, folder, BEHAVIOR_LOG), table,
                                         f"{base}/checkpoint"))
     return table.current()

@@ -168,6 +168,14 @@ FIXTURE_LINES = [
     ('{"event_type":"view"}{"event_type":"view"}', "not_json"),
     ('{"event_type":"view"},{"event_type":"view"}', "not_json"),
     ('{"event_type":"view"}]', "not_json"),
+    ('{"event_type":"view","category_id":1.50}', "1.50"),
+    ('{"event_type":"view","n":[-0.10, 3],"category_id" : 1e3 }', "1e3"),
+    ('{"category_id":-0.10,"event_type":"view","note":"it costs \\"9.90\\", {1.50}"}', "-0.10"),
+    ("{'category_id':2.50,'event_type':'view','note':'it\\'s 01'}", "2.50"),
+    ('{"event_type":"view","category_id":01.5}', "not_json"),
+    ('{"event_type":"view","category_id":1.}', "not_json"),
+    ('{"event_type":"view","category_id":1.5,"long":"' + "9.9 " * 60_000 + '"}', "1.5"),
+    ('{"event_type":"view"},{"_end_of_line":"1"}]', "not_json"),
 ]
 
 
