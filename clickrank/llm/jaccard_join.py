@@ -124,19 +124,20 @@ def first_shingles(shingles: np.ndarray, order: int, percent: int) -> np.ndarray
 def candidate_groups(samples: DataFrame, percent: int) -> DataFrame:
     """``set, root`` for sets that may be similar to another one; those with different roots are not.
 
-    ``samples`` has ``part, set, size, sample``: sets are compared inside a part only, and ``sample``
-    holds their first shingles under one random order.
+    ``samples`` has ``set, size, sample``, where ``sample`` holds the set's first shingles under one random
+    order.  If it has a ``part``, sets are compared only inside their part.
     """
-    entries = (samples.select("part", "set", "size", F.explode("sample").alias("shingle"))
-               .repartition("part", "shingle").dropDuplicates(["part", "shingle", "set"]))
-    same = Window.partitionBy("part", "shingle")
+    part = [name for name in samples.columns if name == "part"]
+    entries = (samples.select(*part, "set", "size", F.explode("sample").alias("shingle"))
+               .repartition(*part, "shingle").dropDuplicates([*part, "shingle", "set"]))
+    same = Window.partitionBy(*part, "shingle")
     shared = entries.withColumn("held", F.count(F.lit(1)).over(same)).where("held > 1")
     # A similar set may be smaller; then the two share at least this many of their samples.
     needed = allowance(F.col("size") - allowance(F.col("size"), percent), percent) + 1
-    rarest = (shared.groupBy("part", "set").agg(F.first("size").alias("size"), F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("found"))
+    rarest = (shared.groupBy(*part, "set").agg(F.first("size").alias("size"), F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("found"))
               .where(F.size("found") >= needed)
-              .select("part", "set", F.explode(F.slice("found", F.lit(1), F.size("found") - needed + 1)).alias("one"))
-              .select("part", "set", F.col("one.shingle").alias("shingle")))
+              .select(*part, "set", F.explode(F.slice("found", F.lit(1), F.size("found") - needed + 1)).alias("one"))
+              .select(*part, "set", F.col("one.shingle").alias("shingle")))
     links = rarest.select("set", F.min("set").over(same).alias("least")).where("set != least")
     return smallest_reachable(links.toDF("a", "b")).toDF("set", "root")
 
@@ -225,7 +226,7 @@ def link_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80, ord
                 .agg(F.min("doc_id").alias("least"), F.min("text_hash").alias("text_hash"),
                      F.when(F.min("check") != F.max("check"), F.raise_error(F.lit("different sets share a hash"))).alias("clash"))
                 .where(F.col("clash").isNull()).drop("clash").checkpoint())
-    groups = candidate_groups(rows.where(F.size("sample") > 0).select(F.lit(0).alias("part"), "set", "size", "sample"), percent)
+    groups = candidate_groups(rows.where(F.size("sample") > 0).select("set", "size", "sample"), percent)
     held = _candidate_sets(source, distinct.join(groups, "set").select("set", "root", F.col("text_hash").alias("held_hash")), shingle_words)
     for order in range(1, orders):
         groups = candidate_groups(_samples(held, order, percent), percent)
