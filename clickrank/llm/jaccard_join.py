@@ -40,7 +40,7 @@ from clickrank.session import checkpoint_dir
 #: Bytes of text hashed together (a longer text is hashed alone).
 BYTES_AT_ONCE = 2_000_000
 #: Shingles in one comparison: usual number, and the most that a tile of a large group may hold.
-UNIT_SHINGLES = 250_000
+UNIT_SHINGLES = 1_500_000
 TILE_SHINGLES = 4_000_000
 MOST_TILES = 8
 #: Candidate sets up to this number are joined by broadcast (16 bytes each).
