@@ -1,6 +1,6 @@
-"""Repairing and explaining the reports: past rankings, area names, product details and the effect of dirty rows.
+"""Repairing and explaining the reports: past rankings, area names, product details, clean events and the effect of dirty rows.
 
-All read the landed event log ``behavior_log``.
+All read the landed event log ``behavior_log``; the clean event table also reads the raw ``event_lines``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,10 @@ from clickrank.operators.funnel import step_column, viewed_only
 from clickrank.operators.ranking import global_rank, top_n_per_group
 from clickrank.operators.reports import category_order, category_ranking
 from clickrank.plans.landed import EVENT_FIELDS, behavior
-from clickrank.session import checkpoint_dir
+from clickrank.plans.raw_reports import event_lines
+from clickrank.session import checkpoint_dir, work_path
+from clickrank.sinks.bulk_load import bulk_load_area_views, read_loaded_cells
+from clickrank.sinks.event_table import read_events, refresh_event_table
 
 STEPS = [step_column(step) for step in FUNNEL_STEPS]
 #: A name that covers at least this share of the rows is an area of its own (so there are at most a thousand).
@@ -95,3 +98,17 @@ def category_ranking_dirt_effect(spark: SparkSession, folder: str) -> DataFrame:
              for own, rows in ranked.items()]
     both = sides[0].union(sides[1])
     return both.groupBy("category_id").agg(*[F.max(name).alias(name) for name in both.columns[1:]])
+
+
+def clean_event_table(spark: SparkSession, folder: str) -> DataFrame:
+    """All distinct events of the landed log and the raw lines, from the table of clean events that this builds."""
+    base = work_path(spark, "clean_events")
+    refresh_event_table(behavior(spark, folder), event_lines(spark, folder), base)
+    return read_events(spark, base).drop("day")
+
+
+def area_views_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The views of every area and product as store cells, loaded as files in key order."""
+    target = work_path(spark, "bulk_load")
+    bulk_load_area_views(behavior(spark, folder), target)
+    return read_loaded_cells(spark, target)

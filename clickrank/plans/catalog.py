@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clickrank.plans import analytics, audits, landed, models, raw_reports, store_log
+from clickrank.plans import analytics, audits, landed, models, raw_reports, sales, store_log
 from clickrank.streaming import carts, reports, upkeep, windows
 
 QUERIES = {
@@ -11,6 +11,11 @@ QUERIES = {
     "category_top10_history": audits.category_top10_history,
     "area_name_resolution": audits.area_name_resolution,
     "product_catalog": audits.product_catalog,
+    "clean_event_table": audits.clean_event_table,
+    "area_views_bulk_load": audits.area_views_bulk_load,
+    "category_sales_credit": sales.category_sales_credit,
+    "promotion_effect": sales.promotion_effect,
+    "published_rank_effect": sales.published_rank_effect,
     "category_ranking_dirt_effect": audits.category_ranking_dirt_effect,
     "store_cell_history": store_log.store_cell_history,
     "store_table_versions": store_log.store_table_versions,

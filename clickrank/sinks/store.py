@@ -17,7 +17,7 @@ retention policy to remove.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -79,9 +79,11 @@ def check_unique_keys(cells: DataFrame) -> None:
         raise RowKeyCollisionError(f"row key {dup[0]['row_key']!r} is produced by {dup[0]['rows']} rows")
 
 
-def commit_version(frames: Mapping[str, DataFrame], base: str, note: str = "") -> str:
+def commit_version(frames: Mapping[str, DataFrame], base: str, note: str = "", partition_by: Mapping[str, Sequence[str]] | None = None) -> str:
     """Write each frame to ``<base>/<version>/<name>``, then record the version as current.
 
+    ``partition_by`` names the columns by which a frame's files are divided into folders.
+
     The record is a one-row file written to ``<base>/_commits/number=<n>`` after
     every frame has been written, so readers never see a half-written version.
     Numbers count up by one from the newest record, whatever the clock says; if
@@ -91,7 +93,7 @@ def commit_version(frames: Mapping[str, DataFrame], base: str, note: str = "") -
     number = max(_commit_numbers(spark, base), default=0) + 1
     version = f"v{number:010d}-{uuid.uuid4().hex[:8]}"
     for name, frame in frames.items():
-        frame.write.mode("errorifexists").parquet(f"{base}/{version}/{name}")
+        frame.write.mode("errorifexists").partitionBy(*(partition_by or {}).get(name, ())).parquet(f"{base}/{version}/{name}")
     (spark.createDataFrame([(version, note)], "version string, note string")
      .withColumn("committed_at", F.current_timestamp())
      .coalesce(1).write.mode("errorifexists").parquet(f"{base}/_commits/number={number}"))

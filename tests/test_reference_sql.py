@@ -7,12 +7,12 @@ import pathlib
 
 import pytest
 
-from clickrank.plans import analytics, audits, landed, store_log
+from clickrank.plans import analytics, audits, landed, sales, store_log
 from clickrank.streaming import carts, reports, upkeep, windows
 from tests.conftest import data_root, duck, duck_rows, spark_rows
 
 SQL_FOLDERS = (pathlib.Path(landed.__file__).parent / "sql", pathlib.Path(reports.__file__).parent / "sql")
-MODULES = (carts, landed, audits, store_log, analytics, reports, windows, upkeep)
+MODULES = (carts, landed, audits, sales, store_log, analytics, reports, windows, upkeep)
 
 
 def _query(name):
