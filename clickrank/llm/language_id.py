@@ -40,7 +40,7 @@ class Centroids(NamedTuple):
 def gram_counts(text: str | None) -> np.ndarray | None:
     """Counts of hashed 2- and 3-grams of letters; None for a text without a letter."""
     letters = _OTHER.sub(" ", text.lower()).strip() if text else ""
-    if not letters:
+    if not any(map(str.isalpha, letters)):  # signs such as ½ and ① are left, but are no letters
         return None
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le"), np.uint32)
     pairs = codes[:-1] * np.uint32(0x9E3779B1) + codes[1:]
@@ -65,7 +65,7 @@ def _clusters(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
-def fit(texts: list[str], languages: list[str], clusters: int = 4, slack: float = 0.3) -> Centroids:
+def fit(texts: list[str], languages: list[str], clusters: int = 4, slack: float = 0.6) -> Centroids:
     """Fit centroids; a text is accepted down to ``slack`` times the lowest percentile of its centroid's members."""
     counted = [(gram_counts(text), language) for text, language in zip(texts, languages, strict=True)]
     counted = [(counts, language) for counts, language in counted if counts is not None]
