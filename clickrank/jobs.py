@@ -24,7 +24,7 @@ from clickrank.plans.raw_reports import run_area_report, run_category_report, ru
 from clickrank.session import build_session
 from clickrank.sinks.incremental import IncrementalFunnel
 from clickrank.sinks.nightly import StoreRefresh
-from clickrank.sources.lines import read_numbered_lines
+from clickrank.sources.lines import input_paths, read_numbered_lines, scan_lines
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -68,7 +68,10 @@ def main(argv: list[str] | None = None) -> int:
         job = StoreRefresh(spark, args.state)
         print(f"{job.run(args.input)} new files; {job.lost_rows().count()} area rows lost to a shared row key")
         return 0
-    lines = read_numbered_lines(spark, args.input, full_names=args.job == "funnel-update")
+    if args.job in ("category-top10", "area-top3"):
+        lines = scan_lines(spark, input_paths(args.input))
+    else:
+        lines = read_numbered_lines(spark, args.input, full_names=args.job == "funnel-update")
     if args.job == "funnel-update":
         job = IncrementalFunnel(spark, args.state)
         job.update(lines)

@@ -38,21 +38,30 @@ def category_funnel(events: DataFrame, key: str = "category_id") -> DataFrame:
         key, *[F.col(step_column(s)).cast("long").alias(step_column(s)) for s in FUNNEL_STEPS])
 
 
+def category_totals(counts: DataFrame) -> DataFrame:
+    """Views, carts and purchases per category from counted event lines (``event_type, category_id, n``)."""
+    return counts.groupBy("category_id").agg(*[
+        F.coalesce(F.sum(F.when(is_type(step), F.col("n"))), F.lit(0)).alias(step_column(step)) for step in FUNNEL_STEPS])
+
+
 def category_top_n(events: DataFrame, n: int = 10, as_written: bool = False) -> DataFrame:
-    """The ``n`` most viewed categories, ties broken by carts then purchases then id.
+    """The ``n`` most viewed categories of ``events``; see :func:`rank_categories`."""
+    return rank_categories(funnel_counts(events), n, as_written)
+
+
+def rank_categories(funnel: DataFrame, n: int = 10, as_written: bool = False) -> DataFrame:
+    """The ``n`` most viewed categories of a funnel, ties broken by carts then purchases then id.
 
     ``as_written=True`` reproduces earlier published rankings, which keyed the split
     counts by event type instead of category: it returns the ``n`` largest
     per-category view counts, each labelled ``view`` with zero carts and purchases.
     """
     if as_written:
-        views = (events.where(is_type(VIEW)).groupBy("category_id")
-                 .agg(F.count(F.lit(1)).alias("view_count")))
-        ranked = top_k(views, [F.desc("view_count"), F.asc_nulls_last("category_id")], n)
+        ranked = top_k(viewed_only(funnel), [F.desc("view_count"), F.asc_nulls_last("category_id")], n)
         return ranked.select(F.lit(VIEW).alias("category_id"), "view_count",
                              F.lit(0).cast("long").alias("cart_count"),
                              F.lit(0).cast("long").alias("purchase_count"), "rank")
-    return top_k(category_funnel(events), category_order(), n).select(*CATEGORY_COLUMNS)
+    return top_k(viewed_only(funnel), category_order(), n).select(*CATEGORY_COLUMNS)
 
 
 def category_ranking(events: DataFrame) -> DataFrame:
@@ -71,12 +80,22 @@ def area_order():
     return [F.desc("view_count"), F.asc_nulls_last("product_id")]
 
 
+def area_totals(counts: DataFrame) -> DataFrame:
+    """Views per area and product from counted event lines (``event_type, area, product_id, reason, n``)."""
+    return (counts.where(F.col("reason").isNull() & is_type(VIEW)).groupBy("area", "product_id")
+            .agg(F.sum("n").alias("view_count")))
+
+
 def area_top_n(events: DataFrame, n: int = 3, as_written: bool = False, with_ties: bool = False) -> DataFrame:
+    """Each area's ``n`` most viewed products of ``events``; see :func:`rank_areas`."""
+    return rank_areas(area_view_counts(events, as_written), n, with_ties)
+
+
+def rank_areas(counts: DataFrame, n: int = 3, with_ties: bool = False) -> DataFrame:
     """Each area's ``n`` most viewed products, ties broken by product id as text, nulls last.
 
     ``with_ties=True`` ranks by views only (1 + products with strictly more
     views) and keeps every product ranked ``n`` or better.
     """
-    counts = area_view_counts(events, as_written)
     order = [F.desc("view_count")] if with_ties else area_order()
     return top_n_per_group(counts, "area", order, n, with_ties=with_ties).select(*AREA_COLUMNS)

@@ -13,33 +13,32 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.operators.reports import area_top_n, category_top_n
+from clickrank.operators.reports import area_totals, category_totals, rank_areas, rank_categories
 from clickrank.session import checkpoint_dir, work_path
 from clickrank.sinks import store
 from clickrank.sinks.incremental import IncrementalFunnel
 from clickrank.sources.event_lines import (
     EVENT_COLUMNS, INVALID_FOR_AREA, INVALID_FOR_CATEGORY, NO_ADDRESS, InvalidLineError, check_strict,
-    compact_parse, parse_event_lines, quarantine_lines, valid_for_area, valid_for_category,
+    parse_event_lines, quarantine_lines,
 )
 from clickrank.sources.lines import read_text_lines, write_text_files
+from clickrank.sources.summary import event_counts, invalid_lines, summarise_lines
 from clickrank.tables import EVENT_LINES, read_table
 
 
-# Fields each report reads from a line (the parser skips all others).
-CATEGORY_FIELDS = ("event_type", "category_id")
-AREA_FIELDS = ("event_type", "product_id", "address_name")
+def _counted(lines: DataFrame, keys, reasons, strict: bool, quarantine_dir: str | None, as_written: bool = False) -> DataFrame:
+    """Counted events of the lines, after failing on an invalid line in strict mode and writing the quarantine.
 
-
-def _report_input(lines: DataFrame, fields, reasons, strict: bool, quarantine_dir: str | None) -> DataFrame:
-    """The parsed lines, after failing on an invalid line in strict mode and writing the quarantine.
-
-    Each of these reads the lines anew, so nothing the size of the input is kept on executors.
+    Lines are read and parsed once: what is checked, set aside and ranked comes from one checkpointed summary.
     """
+    if not (strict or quarantine_dir):
+        return event_counts(summarise_lines(lines, keys, reasons, keep_invalid=False, as_written=as_written))
+    summary = summarise_lines(lines, keys, reasons, as_written=as_written).checkpoint()
     if strict:
-        check_strict(compact_parse(lines, fields, reasons), reasons)
+        check_strict(invalid_lines(summary), reasons)
     if quarantine_dir:
-        quarantine_lines(compact_parse(lines, fields, reasons), reasons).write.mode("errorifexists").parquet(quarantine_dir)
-    return parse_event_lines(lines, fields)
+        invalid_lines(summary).write.mode("errorifexists").parquet(quarantine_dir)
+    return event_counts(summary)
 
 
 def run_category_report(lines: DataFrame, store_dir: str, quarantine_dir: str | None = None,
@@ -52,8 +51,8 @@ def run_category_report(lines: DataFrame, store_dir: str, quarantine_dir: str |
     """
     checkpoint_dir(lines.sparkSession)
     with store.recorded_run(lines.sparkSession, store_dir, store.TOP10_TABLE) if publish else nullcontext() as run_id:
-        parsed = _report_input(lines, CATEGORY_FIELDS, INVALID_FOR_CATEGORY, strict, quarantine_dir)
-        ranking = category_top_n(valid_for_category(parsed), n, as_written=as_written).checkpoint(eager=True)
+        events = _counted(lines, ("category_id",), INVALID_FOR_CATEGORY, strict, quarantine_dir)
+        ranking = rank_categories(category_totals(events), n, as_written).checkpoint(eager=True)
         if publish:
             store.publish_categories(ranking, store_dir, run_id)
     return ranking
@@ -65,8 +64,8 @@ def run_area_report(lines: DataFrame, store_dir: str, quarantine_dir: str | None
     """Area top ``n`` from raw lines; publishes table ``top3`` unless ``publish`` is false."""
     checkpoint_dir(lines.sparkSession)
     with store.recorded_run(lines.sparkSession, store_dir, store.TOP3_TABLE) if publish else nullcontext() as run_id:
-        parsed = _report_input(lines, AREA_FIELDS, INVALID_FOR_AREA, strict, quarantine_dir)
-        ranking = area_top_n(valid_for_area(parsed), n, as_written=as_written).checkpoint(eager=True)
+        events = _counted(lines, ("area", "product_id"), INVALID_FOR_AREA, strict, quarantine_dir, as_written)
+        ranking = rank_areas(area_totals(events), n).checkpoint(eager=True)
         if publish:
             store.publish_areas(ranking, store_dir, sep, run_id)
     return ranking

@@ -5,65 +5,29 @@ counts to the totals and ranks again.  Totals, counted files, invalid lines and
 both store tables are one version of the state folder, recorded by a single commit: a run that
 stops or fails leaves the last version as it was, and its files are simply new again next time.
 
-New lines are parsed once.  One aggregation counts events, and beside them the lines of each
-file split, from which the line numbers of invalid lines follow; nothing the size of the input
-is stored or shuffled.
+New lines are parsed once, into the summary of :mod:`clickrank.sources.summary`.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.functions.areas import clean_area
-from clickrank.functions.events import FUNNEL_STEPS, VIEW, is_type
+from clickrank.functions.events import FUNNEL_STEPS
 from clickrank.operators.funnel import step_column
-from clickrank.operators.ranking import top_k, top_n_per_group
-from clickrank.operators.reports import area_order, category_order
+from clickrank.operators.reports import area_totals, category_totals, rank_areas, rank_categories
 from clickrank.session import checkpoint_dir
 from clickrank.sinks import store
-from clickrank.sources.event_lines import NO_ADDRESS, parse_event_lines
 from clickrank.sources.lines import scan_lines
+from clickrank.sources.summary import event_counts, invalid_lines, summarise_lines
 
 CATEGORIES_SCHEMA = "category_id string, view_count long, cart_count long, purchase_count long"
 AREAS_SCHEMA = "area string, product_id string, view_count long"
 INVALID_SCHEMA = "file_name string, line_no long, line string, reason string"
 LOST_SCHEMA = "area string, product_id string, view_count long, row_key string"
 
-_EVENT = ("event_type", "category_id", "area", "product_id", "reason")
-_SOURCE = ("file_name", "split", "row", "line")
-
-
-def summarise_lines(lines: DataFrame) -> DataFrame:
-    """Event counts, invalid lines and split sizes of scanned ``lines``, in one small frame.
-
-    ``kind`` is ``event`` (``n`` lines alike in type, category, area, product and reason), ``invalid`` (one line)
-    or ``split`` (``n`` lines of a file split, the first of them ``first``).
-    """
-    parsed = (parse_event_lines(lines, ("event_type", "category_id", "product_id", "address_name"))
-              .withColumn("area", clean_area("address_name")))
-
-    def part(kind: str, *kept: str):
-        return F.struct(F.lit(kind).alias("kind"), *[(F.col(c) if c in kept else F.lit(None)).cast("long" if c in ("split", "row") else "string").alias(c)
-                                                     for c in (*_EVENT, *_SOURCE)])
-
-    counted = F.col("event_type").isin(*FUNNEL_STEPS)
-    parts = F.filter(F.array(F.when(counted, part("event", *_EVENT)), F.when(F.col("reason").isNotNull(), part("invalid", "reason", *_SOURCE)),
-                             part("split", "file_name", "split")), lambda one: one.isNotNull())
-    return (parsed.select("row", F.explode(parts).alias("part")).groupBy("part")
-            .agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("first")).select("part.*", "n", "first"))
-
-
-def invalid_lines(summary: DataFrame) -> DataFrame:
-    """``file_name, line_no, line, reason`` of the invalid lines in a summary."""
-    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = (summary.where("kind = 'split'").withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-              .select("file_name", "split", "before", F.col("first").alias("start")))
-    return (summary.where("kind = 'invalid'").join(splits, ["file_name", "split"])
-            .select("file_name", (F.col("before") + F.col("row") - F.col("start") + 1).alias("line_no"), "line", "reason"))
-
 
 class StoreRefresh:
     """The state folder of the nightly run."""
@@ -108,20 +72,17 @@ class StoreRefresh:
         checkpoint_dir(self.spark)
         exactly = [re.sub(r"([{}\[\]*?\\])", r"\\\1", path) for path in files]
         summary = summarise_lines(scan_lines(self.spark, exactly, landing)).checkpoint()
-        events = summary.where("kind = 'event'")
+        events = event_counts(summary)
         steps = [step_column(step) for step in FUNNEL_STEPS]
-        by_category = (events.where(F.col("reason").isNull() | (F.col("reason") == NO_ADDRESS)).groupBy("category_id")
-                       .agg(*[F.coalesce(F.sum(F.when(is_type(step), F.col("n"))), F.lit(0)).alias(step_column(step)) for step in FUNNEL_STEPS]))
-        category_totals = (self._current("categories", CATEGORIES_SCHEMA).unionByName(by_category)
-                           .groupBy("category_id").agg(*[F.sum(step).alias(step) for step in steps]))
-        by_area = events.where(F.col("reason").isNull() & is_type(VIEW)).select("area", "product_id", F.col("n").alias("view_count"))
-        area_totals = (self._current("areas", AREAS_SCHEMA).unionByName(by_area)
-                       .groupBy("area", "product_id").agg(F.sum("view_count").alias("view_count")))
-        top10 = top_k(category_totals.where(F.col(step_column(VIEW)) > 0), category_order(), categories)
-        stored, lost = store.one_row_per_key(top_n_per_group(area_totals, "area", area_order(), products))
+        by_category = (self._current("categories", CATEGORIES_SCHEMA).unionByName(category_totals(events))
+                       .groupBy("category_id").agg(*[F.sum(step).alias(step) for step in steps]))
+        by_area = (self._current("areas", AREAS_SCHEMA).unionByName(area_totals(events))
+                   .groupBy("area", "product_id").agg(F.sum("view_count").alias("view_count")))
+        top10 = rank_categories(by_category, categories)
+        stored, lost = store.one_row_per_key(rank_areas(by_area, products))
         store.commit_version({
             "files": self.counted_files().union(self.spark.createDataFrame([(path,) for path in files], "path string")),
-            "categories": category_totals, "areas": area_totals, "invalid": invalid_lines(summary),
+            "categories": by_category, "areas": by_area, "invalid": invalid_lines(summary),
             store.TOP10_TABLE: store.category_cells(top10), store.TOP3_TABLE: store.area_cells(stored),
             "lost": lost.select("area", "product_id", "view_count", "row_key")}, self.base)
         return len(files)

@@ -61,18 +61,6 @@ def parse_event_lines(lines: DataFrame, fields=EVENT_COLUMNS[2:]) -> DataFrame:
     return exploded.select(*lines.columns, *[parsed.getField(f).alias(f) for f in fields], reason.alias("reason"))
 
 
-def compact_parse(lines: DataFrame, fields, reasons) -> DataFrame:
-    """Parsed ``fields`` and ``reason``; the source position and text are kept only for
-    lines invalid for ``reasons`` (null otherwise).
-
-    Enough to find and quarantine invalid lines without carrying the text of valid ones.
-    """
-    parsed = parse_event_lines(lines, fields)
-    bad = F.col("reason").isin(*reasons)
-    source = [F.when(bad, F.col(c)).alias(c) for c in ("file_name", "line_no", "line")]
-    return parsed.select(*source, *dict.fromkeys(("event_type", *fields)), "reason")
-
-
 def valid_for_category(parsed: DataFrame) -> DataFrame:
     """Lines usable by the category report (one JSON object with an event type)."""
     return parsed.where(F.col("reason").isNull() | (F.col("reason") == NO_ADDRESS))
