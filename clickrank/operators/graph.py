@@ -13,34 +13,47 @@ from pyspark.sql import functions as F
 from clickrank.session import checkpoint_dir
 
 
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """``node, root`` for every node of ``links`` (``a, b``): the smallest node it is connected to.
+
+    Large-star links each node's larger neighbours to its smallest one,
+    small-star does the same for its smaller neighbours.  Both keep what is
+    connected and end, after a number of rounds that grows with the logarithm of
+    the longest path, in one star per component.  Neighbour minima are combined
+    in each task before the shuffle, and no neighbourhood is ever gathered.
+    """
+    checkpoint_dir(links.sparkSession)
+    low, high = F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")
+    edges = links.select(low, high).where("low < high").distinct().checkpoint()
+
+    def mark(frame: DataFrame) -> tuple:
+        return frame.agg(F.count(F.lit(1)), F.sum(F.xxhash64("low", "high").cast("decimal(38,0)"))).first()
+
+    before = mark(edges)
+    while True:
+        both = edges.union(edges.select("high", "low")).toDF("node", "other")
+        smallest = both.groupBy("node").agg(F.min("other").alias("m")).select("node", F.least("node", "m").alias("m"))
+        large = (both.where("other > node").join(smallest, "node")
+                 .select(F.col("m").alias("low"), F.col("other").alias("high")).distinct())
+        under = large.groupBy("high").agg(F.min("low").alias("m"))
+        joined = large.join(under, "high")
+        edges = (joined.select(F.col("m").alias("low"), F.explode(F.array("low", "high")).alias("high"))
+                 .where("low < high").distinct().checkpoint())
+        after = mark(edges)
+        if after == before:
+            break
+        before = after
+    roots = edges.select("low").distinct().select(F.col("low").alias("node"), F.col("low").alias("root"))
+    return roots.union(edges.select(F.col("high").alias("node"), F.col("low").alias("root")))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node id reachable from each node: ``node, component``.
 
-    ``nodes`` has column ``node``; ``edges`` has ``src, dst`` (treated as
-    undirected).  Labels start at each node's own id; every round takes the
-    minimum label over a node's neighbours and then jumps each label to its
-    own label (pointer jumping), which makes the number of rounds grow with the
-    logarithm of the component diameter rather than the diameter itself.
+    ``nodes`` has column ``node``; ``edges`` has ``src, dst`` (treated as undirected).
     """
-    checkpoint_dir(nodes.sparkSession)
-    both = (edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True))
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
-    while True:
-        from_neighbours = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                           .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("nlabel")))
-        proposed = (labels.join(from_neighbours, "node", "left")
-                    .select("node", F.least("label", F.coalesce("nlabel", "label")).alias("label")))
-        jumped = (proposed.alias("p")
-                  .join(proposed.select(F.col("node").alias("lnode"), F.col("label").alias("llabel")),
-                        F.col("p.label") == F.col("lnode"), "left")
-                  .select("node", F.least("label", F.coalesce("llabel", "label")).alias("label"))
-                  .checkpoint(eager=True))
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
+    roots = smallest_reachable(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    return nodes.distinct().join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("component"))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,

@@ -182,6 +182,24 @@ def test_recommendations_shape(spark, sf_dir):
     assert pdf.groupby("user_id").size().max() <= 10
 
 
+def test_recommendations_beat_popularity(spark):
+    """Made-up shoppers of two tastes; each one's last product is held out of training."""
+    rows, held_out, steps = [], {}, []
+    for shopper in range(60):
+        taste, size = ("x", 40) if shopper % 3 else ("y", 12)
+        seen = [f"{taste}{(shopper * 7 + i * 5) % size:02}" for i in range(7)]
+        held_out[f"u{shopper}"] = seen[-1]
+        rows += [(f"u{shopper}", product, 1.0) for product in seen[:-1]]
+        steps += list(zip(seen[:-2], seen[1:-1]))
+    strength = spark.createDataFrame(rows, "user_id string, product_id string, strength double")
+    got = models.recommend(strength, spark.createDataFrame(steps, "from_value string, to_value string"), 15).toPandas()
+    wanted = got.groupby("user_id")["product_id"].agg(set)
+    popular = set(pd.Series([product for _, product, _ in rows]).value_counts().index[:15])
+    hits = sum(product in wanted[shopper] for shopper, product in held_out.items())
+    assert hits > 1.3 * sum(product in popular for product in held_out.values())
+    assert (got.groupby("user_id").size() == 15).all()
+
+
 def test_segments_cover_every_user_once(spark, sf_dir, log):
     pdf = models.user_segments(spark, sf_dir).toPandas()
     assert sorted(pdf["user_id"]) == sorted(log["user_id"].unique())
