@@ -33,8 +33,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickrank.llm.components import smallest_reachable
 from clickrank.llm.simhash import Forest
+from clickrank.operators.graph import smallest_reachable
 from clickrank.session import checkpoint_dir
 
 #: Bytes of text hashed together (a longer text is hashed alone).

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.llm.components import smallest_reachable
+from clickrank.operators.graph import smallest_reachable
 from clickrank.session import checkpoint_dir
 
 SEED = 42
