@@ -22,7 +22,7 @@ from clickrank.sources.event_lines import (
     parse_event_lines, quarantine_lines,
 )
 from clickrank.sources.lines import read_text_lines, write_text_files
-from clickrank.sources.summary import event_counts, invalid_lines, summarise_lines
+from clickrank.sources.summary import count_events, event_counts, invalid_lines, summarise_lines
 from clickrank.tables import EVENT_LINES, read_table
 
 
@@ -32,8 +32,8 @@ def _counted(lines: DataFrame, keys, reasons, strict: bool, quarantine_dir: str
     Lines are read and parsed once: what is checked, set aside and ranked comes from one checkpointed summary.
     """
     if not (strict or quarantine_dir):
-        return event_counts(summarise_lines(lines, keys, reasons, keep_invalid=False, as_written=as_written))
-    summary = summarise_lines(lines, keys, reasons, as_written=as_written).checkpoint()
+        return count_events(lines, keys, as_written)
+    summary = summarise_lines(lines, keys, reasons, as_written).checkpoint()
     if strict:
         check_strict(invalid_lines(summary), reasons)
     if quarantine_dir:

@@ -11,10 +11,8 @@ Validity follows what each report needs:
 
 Invalid lines are never dropped silently: they get a ``reason``
 (``not_json``, ``no_event_type`` or ``no_address``) and can be written to a
-quarantine table with their file name and line number.  In strict mode a job
-first looks for any invalid line in a separate action and fails naming it;
-running the check separately matters because Catalyst would otherwise prune an
-unused validation column or push the report's filters below the parse.
+quarantine table with their file name and line number.  In strict mode a report
+fails naming an invalid line before it writes anything.
 """
 
 from __future__ import annotations

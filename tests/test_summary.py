@@ -36,7 +36,8 @@ def test_report_equals_line_by_line_parse(spark, lines, report, plain, valid, re
     for as_written in (False, True):
         aside = os.path.join(tempfile.mkdtemp(prefix="summary-"), "aside")
         got = report(lines, "", quarantine_dir=aside, as_written=as_written, publish=False)
-        assert spark_rows(got) == spark_rows(plain(valid(parsed), as_written=as_written))
+        expected = spark_rows(plain(valid(parsed), as_written=as_written))
+        assert spark_rows(got) == spark_rows(report(lines, "", as_written=as_written, publish=False)) == expected
         assert spark_rows(spark.read.parquet(aside)) == spark_rows(quarantine_lines(parsed, reasons))
     with pytest.raises(InvalidLineError):
         report(lines, "", strict=True, publish=False)
