@@ -47,7 +47,8 @@ def clean_events(log: DataFrame, lines: DataFrame) -> DataFrame:
     """The distinct events of the landed ``log`` and the raw ``lines``, and the lines that cannot be used.
 
     A line is usable if it is one JSON object with a valid time and user.  Events without a type are left out; types lose
-    outer blanks and capitals, area names their no-break spaces.  Lines are parsed once: column ``line`` holds the text
+    outer blanks and capitals, area names their no-break spaces.  Equal rows meet in tasks that each hold a stretch of
+    time, so a table divided by day can be written without moving the rows again.  Column ``line`` holds the text
     of an unusable one, whose event columns are null, and is null for events.
     """
     parsed = parse_event_lines(lines, EVENT_TEXT_FIELDS)
@@ -59,16 +60,16 @@ def clean_events(log: DataFrame, lines: DataFrame) -> DataFrame:
     from_log = log.select(*EVENT_COLUMNS, *[F.lit(None).cast(_typed(name)).alias(name) for name in SOURCE])
     kind = F.translate(F.trim("event_type"), string.ascii_uppercase, string.ascii_lowercase)
     rows = from_log.union(from_lines).where(F.col("event_type").isNotNull() | F.col("line").isNotNull())
-    return rows.withColumns({"event_type": kind, "address_name": clean_area("address_name")}).distinct()
+    return rows.withColumns({"event_type": kind, "address_name": clean_area("address_name")}).repartitionByRange("event_time", "user_id", "file_name", "line_no").distinct()
 
 
 def refresh_event_table(log: DataFrame, lines: DataFrame, base: str) -> str:
     """Replace the table at ``base`` and return its new version.
 
-    Rows are spread by day before the write, and busy days over several tasks, so each day has few files of good size.
+    The rows come in order of time, busy days from several tasks, so each day has few files of good size.
     """
     rows = clean_events(log, lines).withColumns({"kind": F.when(F.col("line").isNull(), EVENTS).otherwise(UNUSABLE), "day": utc_day()})
-    return commit_version({"rows": rows.hint("rebalance", F.col("kind"), F.col("day"))}, base, partition_by={"rows": ("kind", "day")})
+    return commit_version({"rows": rows}, base, partition_by={"rows": ("kind", "day")})
 
 
 def _read(spark: SparkSession, base: str, kind: str) -> DataFrame:

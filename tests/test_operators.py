@@ -232,3 +232,16 @@ def test_keyed_upsert_later_put_wins(spark):
                                  "row_key string, qualifier string, seq long, value string").repartition(3)
     got = sorted(map(tuple, keyed_upsert(rows, ["row_key", "qualifier"], "seq", ["value"]).collect()))
     assert got == [("k", "q", "b"), ("k", "r", "x")]
+
+
+def test_retries_are_removed_after_rows_are_moved_once(spark, small_dir):
+    from clickrank.plans.landed import behavior, event_copies
+    from clickrank.plans.raw_reports import event_lines
+    from clickrank.sinks.event_table import clean_events
+    from clickrank.streaming.upkeep import distinct_by_arrival
+
+    log = behavior(spark, small_dir)
+    for frame in (event_copies(log), distinct_by_arrival(log), clean_events(log, event_lines(spark, small_dir))):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        # Read from the bottom: no task compares rows before the only exchange.
+        assert plan.count("Exchange ") == 1 and plan.index("Exchange ") > plan.rindex("Aggregate")
