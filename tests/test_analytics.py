@@ -182,6 +182,27 @@ def test_recommendations_shape(spark, sf_dir):
     assert pdf.groupby("user_id").size().max() <= 10
 
 
+def test_best_candidates_match_scoring_every_candidate(spark):
+    # Made-up factors, some of them equal, so that scores tie.
+    tastes = {user: [float(user % 3 + 1), float(user % 5 - 2)] for user in range(20)}
+    features = {f"p{i:02}": [float(i % 4 - 1), float(i % 7 - 3)] for i in range(40)}
+    names = sorted(features)
+    own = {(user, names[user * j % 40]) for user in tastes for j in (1, 3)}
+    near = {(name, names[(i + step) % 40]) for i, name in enumerate(names) for step in (5, 11)}
+    popular = names[:6]
+    got = models.best_candidates(
+        spark.createDataFrame(sorted(own), "user_id long, product_id string"), spark.createDataFrame(sorted(near), "product_id string, neighbour string"),
+        spark.createDataFrame(list(tastes.items()), "user_id long, taste array<float>"),
+        spark.createDataFrame(list(features.items()), "product_id string, features array<float>"), popular, rank=2, k=4)
+    expected = []
+    for user, taste in tastes.items():
+        mine = {name for by, name in own if by == user}
+        candidates = mine | {other for name, other in near if name in mine} | set(popular)
+        ranked = sorted((-sum(a * b for a, b in zip(taste, features[name])), name) for name in candidates)[:4]
+        expected += [(user, name, place, -less) for place, (less, name) in enumerate(ranked, 1)]
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
 def test_recommendations_beat_popularity(spark):
     """Made-up shoppers of two tastes; each one's last product is held out of training."""
     rows, held_out, steps = [], {}, []
