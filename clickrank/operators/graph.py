@@ -7,10 +7,15 @@ many iterations run and a lost executor recomputes at most one iteration.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.session import checkpoint_dir
+from clickrank.session import checkpoint_dir, work_path
+
+#: Links that one task goes through in an iteration of PageRank, at most, if they are dealt out evenly.
+LINKS_PER_TASK = 8_000_000
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -65,37 +70,49 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
     until the total absolute change between two iterations is below
     ``tolerance`` (checked every ``check_every`` iterations).
 
+    Links are dealt out by their source once and stay there, next to the scores
+    of the same nodes.  An iteration shuffles only what flows into each node,
+    added up in each task first.  This needs partitions that are the same in
+    every iteration, so the iterations run in a session of their own, in which
+    adaptive execution does not merge partitions; the caller's settings stay as
+    they are.
+
     Every iteration is one checkpointed job: the scores reference the previous
     iteration's checkpoint only, so the plan stays one iteration deep, and the
     mass of nodes without outgoing edges enters as a scalar subquery of the
     same job.
     """
     spark = edges.sparkSession
-    checkpoint_dir(spark)
-    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_total"))
-    links = (edges.join(out_weight, "src")
-             .select("src", "dst", (F.col("weight") / F.col("_total")).alias("share"))
-             .checkpoint(eager=True))
-    nodes = (edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
-             .distinct())
-    nodes = (nodes.join(out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-             .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint(eager=True))
+    place = work_path(spark, "pagerank")
+    edges.select("src", "dst", "weight").write.parquet(f"{place}/edges")
+    steady = spark.newSession()
+    stored = steady.read.parquet(f"{place}/edges")
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(stored.count() / LINKS_PER_TASK))
+    steady.conf.set("spark.sql.adaptive.enabled", "false")
+    steady.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    steady.conf.set("spark.sql.shuffle.partitions", str(parts))
+    links = stored.repartition(parts, "src").sortWithinPartitions("src").checkpoint(eager=True)
+    ends = links.select(F.col("src").alias("node"), "weight").union(
+        links.select("dst", F.lit(None).cast(links.schema["weight"].dataType)))
+    nodes = ends.groupBy("node").agg(F.sum("weight").alias("out_weight")).checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node string, score double")
-    scores = nodes.select("node", "has_out", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
+    scores = nodes.select("node", "out_weight", F.lit(1.0 / n).alias("score"))
     for iteration in range(1, max_iterations + 1):
-        dangling = scores.where(~F.col("has_out")).agg(F.coalesce(F.sum("score"), F.lit(0.0)))
-        incoming = (links.join(scores.select(F.col("node").alias("src"), "score"), "src")
-                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("share")).alias("_in")))
+        dangling = scores.where(F.col("out_weight").isNull()).agg(F.coalesce(F.sum("score"), F.lit(0.0)))
+        given = scores.select(F.col("node").alias("src"), (F.col("score") / F.col("out_weight")).alias("_each"))
+        incoming = (links.join(given, "src").groupBy(F.col("dst").alias("node"))
+                    .agg(F.sum(F.col("_each") * F.col("weight")).alias("_in")))
         base = (F.lit((1.0 - damping) / n)
                 + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling.scalar() / F.lit(n)))
         updated = (scores.join(incoming, "node", "left")
-                   .select("node", "has_out", base.alias("score"), F.col("score").alias("_old"))
+                   .select("node", "out_weight", base.alias("score"), F.col("score").alias("_old"))
                    .checkpoint(eager=True))
         scores = updated.drop("_old")
         if iteration % check_every == 0 or iteration == max_iterations:
             delta = updated.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
             if delta is None or delta < tolerance:
-                return scores.select("node", "score")
+                scores.select("node", "score").write.parquet(f"{place}/scores")
+                return spark.read.parquet(f"{place}/scores")
     raise RuntimeError(f"PageRank still changes by {delta} after {max_iterations} iterations")

@@ -9,7 +9,9 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
+from clickrank.operators import graph
 from clickrank.plans import analytics, landed, models
 from tests.conftest import data_root, duck
 
@@ -108,6 +110,29 @@ def test_pagerank_matches_power_iteration(spark, sf_dir):
     assert abs(sum(got.values()) - 1.0) < 1e-8
 
 
+def test_pagerank_moves_links_once(spark, monkeypatch):
+    """An iteration shuffles what flows into the nodes, not the links; ``d`` has no outgoing link."""
+    plans, checkpoint = [], DataFrame.checkpoint
+
+    def noted(frame, *args, **kwargs):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(frame, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", noted)
+    edges = spark.createDataFrame([("a", "b", 1.0), ("a", "c", 3.0), ("b", "a", 2.0), ("c", "a", 1.0), ("c", "d", 1.0)],
+                                  "src string, dst string, weight double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the graph were large
+    try:
+        got = dict(map(tuple, graph.pagerank(edges).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    flow = np.array([[0, 1, .5, .25], [.25, 0, 0, .25], [.75, 0, 0, .25], [0, 0, .5, .25]])
+    expected = np.linalg.solve(np.eye(4) - .85 * flow, np.full(4, .15 / 4))
+    assert [got[node] for node in "abcd"] == pytest.approx(list(expected), abs=1e-10)
+    assert plans[-1].count("Exchange hashpartitioning") == 1
+
+
 def test_coview_components_match_union_find(spark, sf_dir, log):
     views = log[(log["event_type"] == "view") & log["user_session"].notna() & log["product_id"].notna()]
     parent = {}
