@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.areas import NBSP
 from clickrank.functions.events import FUNNEL_STEPS, VIEW, is_type, utc_day
+from clickrank.operators.copies import EVENT_FIELDS
 from clickrank.operators.funnel import step_column, viewed_only
 from clickrank.operators.ranking import global_rank, top_n_per_group
 from clickrank.operators.reports import category_order, category_ranking
-from clickrank.plans.landed import EVENT_FIELDS, behavior
+from clickrank.plans.landed import behavior
 from clickrank.plans.raw_reports import event_lines
 from clickrank.session import checkpoint_dir, work_path
 from clickrank.sinks.bulk_load import bulk_load_area_views, read_loaded_cells
