@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import base64
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
 from itertools import count, islice
 
@@ -32,12 +32,16 @@ from pyspark.sql import functions as F
 
 #: The split pattern that belongs to the .tiktoken rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Bytes of pre-tokens whose ids a task remembers; when exceeded, it starts afresh.
-CACHE_BYTES = 8_000_000
+#: Pre-tokens whose ids a task remembers, at about 150 bytes each; when exceeded, it starts afresh.
+REMEMBERED = 400_000
 #: Bytes of text handled together (a longer text is handled alone).
 BYTES_AT_ONCE = 8_000_000
+#: The same for encoding, where each byte of new pre-tokens takes several numbers.
+ENCODED_AT_ONCE = 4_000_000
 #: Pre-tokens up to this many bytes share a queue.
 SHORT = 64
+#: Places of that queue whose first pairs are looked up together.
+PLACES_AT_ONCE = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -116,12 +120,12 @@ class Merges:
         pairs = {(ranks[t[:i]] * (self.none + 1) + ranks[t[i:]]): rank for t, rank in ranks.items()
                  for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
         self.pairs = np.array([*sorted(pairs), 2**62])
-        self.merged = np.array([*(pairs[pair] for pair in self.pairs[:-1].tolist()), self.none])
-        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
+        self.merged = np.array([*(pairs[pair] for pair in self.pairs[:-1].tolist()), self.none], np.int32)
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, ``none`` where it does not merge."""
-        wanted = left * (self.none + 1) + right
+        wanted = left.astype(np.int64) * (self.none + 1) + right
         at = np.searchsorted(self.pairs, wanted)
         return np.where(self.pairs[at] == wanted, self.merged[at], self.none)
 
@@ -133,9 +137,9 @@ def merge_many(pieces: list[bytes], merges: Merges) -> tuple[np.ndarray, np.ndar
     gaps = np.concatenate(([0], np.cumsum(sizes + 1)))
     token = merges.bytes[text]
     token[gaps] = none
-    owner = np.repeat(np.arange(len(pieces) + 1), np.append(sizes + 1, 1))
-    following, before = np.arange(1, len(text) + 1), np.arange(-1, len(text) - 1)
-    waiting, queue, buckets = np.full(len(text), none), RankBitmap(), {}
+    owner = np.repeat(np.arange(len(pieces) + 1, dtype=np.int32), np.append(sizes + 1, 1))
+    following, before = np.arange(1, len(text) + 1, dtype=np.int32), np.arange(-1, len(text) - 1, dtype=np.int32)
+    waiting, queue, buckets = np.full(len(text), none, np.int32), RankBitmap(), {}
 
     def wait(places: np.ndarray, ranks: np.ndarray) -> None:
         waiting[places] = ranks
@@ -151,7 +155,9 @@ def merge_many(pieces: list[bytes], merges: Merges) -> tuple[np.ndarray, np.ndar
                     queue.add(rank)
                 buckets[rank].append(places[start:stop])
 
-    wait(np.arange(len(text) - 1), merges.rank(token[:-1], token[1:]))
+    for start in range(0, len(text) - 1, PLACES_AT_ONCE):
+        stop = min(start + PLACES_AT_ONCE, len(text) - 1)
+        wait(np.arange(start, stop, dtype=np.int32), merges.rank(token[start:stop], token[start + 1:stop + 1]))
     while queue.top:
         rank = queue.first()
         queue.remove_first()
@@ -173,13 +179,7 @@ def merge_many(pieces: list[bytes], merges: Merges) -> tuple[np.ndarray, np.ndar
         wait(np.concatenate((previous, places)), merges.rank(np.concatenate((token[previous], token[places])),
                                                              np.concatenate((token[places], token[end]))))
     left = (token >= 0) & (token != none)
-    return token[left].astype(np.int32), np.bincount(owner[left], minlength=len(pieces) + 1)[:len(pieces)]
-
-
-def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The runs ``values[start:start + size]``, one after the other."""
-    ends = np.cumsum(sizes)
-    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
+    return token[left], np.bincount(owner[left], minlength=len(pieces) + 1)[:len(pieces)]
 
 
 class Encoder:
@@ -191,7 +191,7 @@ class Encoder:
 
     def _forget(self) -> None:
         self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
-        self.ids, self.sizes, self.known = np.empty(0, np.int32), np.empty(0, np.int64), 0
+        self.ids, self.sizes, self.known = np.empty(0, np.int32), np.empty(0, np.int32), 0
 
     def _learn(self) -> None:
         fresh = [piece.encode() for piece in islice(self.numbers, self.known, None)]
@@ -202,28 +202,27 @@ class Encoder:
             runs = iter(np.split(ids, ends[:-1]) if len(short) else [])
             found = [next(runs) if len(piece) <= SHORT else np.array(merge(piece, self.merges.ranks), np.int32) for piece in fresh]
             ids, sizes = np.concatenate(found), np.array([len(run) for run in found])
-        self.ids, self.sizes = np.concatenate((self.ids, ids)), np.concatenate((self.sizes, sizes))
+        self.ids, self.sizes = np.concatenate((self.ids, ids)), np.concatenate((self.sizes, sizes.astype(np.int32)))
         self.known = len(self.numbers)
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of ``texts``, one after the other, and how many each has."""
-        if len(self.ids) > CACHE_BYTES // 4:
+        if len(self.numbers) > REMEMBERED:
             self._forget()
-        pieces = [np.fromiter(map(self.numbers.__getitem__, self.split(text)), np.int64) for text in texts]
+        pieces = [np.fromiter(map(self.numbers.__getitem__, self.split(text)), np.int32) for text in texts]
         if len(self.numbers) > self.known:
             self._learn()
-        every = np.concatenate([np.empty(0, np.int64), *pieces])
-        sizes = self.sizes[every]
-        ends = np.concatenate(([0], np.cumsum(sizes)))
-        bounds = ends[np.cumsum([0, *map(len, pieces)])]
-        return gather(self.ids, (np.cumsum(self.sizes) - self.sizes)[every], sizes), np.diff(bounds)
+        bounds = np.cumsum([0, *map(len, pieces)])
+        known = pa.ListArray.from_arrays(_offsets(self.sizes), pa.array(self.ids))
+        found = known.take(pa.array(np.concatenate([np.empty(0, np.int32), *pieces])))
+        return found.values.to_numpy(), np.diff(found.offsets.to_numpy()[bounds])
 
 
-def slices(batches: Iterator[pa.RecordBatch], position: int) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in pieces of about :data:`BYTES_AT_ONCE` bytes in the column at ``position``."""
+def slices(batches: Iterator[pa.RecordBatch], position: int, size: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in pieces of about ``size`` bytes in the column at ``position``."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(position)), 0).to_numpy()
-        group = np.cumsum(sizes) // BYTES_AT_ONCE
+        group = np.cumsum(sizes) // size
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for start, stop in zip(cuts, cuts[1:], strict=False):
             if stop > start:
@@ -241,8 +240,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value, pattern)
-        for batch in slices(batches, position):
-            ids, sizes = encoder.encode([text or "" for text in batch.column(position).to_pylist()])
+        for batch in slices(batches, position, ENCODED_AT_ONCE):
+            ids, sizes = encoder.encode(text.as_py() or "" for text in batch.column(position))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(_offsets(sizes), pa.array(ids))],
                                              names=[*batch.schema.names, column])
 
@@ -256,17 +255,16 @@ def decode_ids(rows: DataFrame, ranks_path: str, ids: str = "token_ids", column:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = sorted(shared.value, key=shared.value.get)
-        ranks, lengths = np.array([shared.value[t] for t in tokens]), np.array([len(t) for t in tokens])
-        starts, everything = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(tokens), np.uint8)
+        ranks, vocabulary = np.array([shared.value[t] for t in tokens], np.int32), pa.array(tokens, pa.binary())
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
                 found = batch.column(position)
-                tokens_at = np.searchsorted(ranks, found.flatten().to_numpy())
-                ends = np.concatenate(([0], np.cumsum(lengths[tokens_at])))
-                sizes = np.diff(ends[np.cumsum([0, *pc.list_value_length(found).to_pylist()])])
-                text = gather(everything, starts[tokens_at], lengths[tokens_at])
-                decoded = pa.Array.from_buffers(pa.binary(), len(batch), [None, _offsets(sizes).buffers()[1], pa.py_buffer(text.tobytes())])
+                text = vocabulary.take(pa.array(np.searchsorted(ranks, found.flatten().to_numpy())))
+                _, ends, joined = text.buffers()
+                bounds = np.cumsum([0, *pc.list_value_length(found).to_pylist()])
+                offsets = pa.py_buffer(np.frombuffer(ends, np.int32)[bounds])
+                decoded = pa.Array.from_buffers(pa.binary(), len(batch), [None, offsets, joined])
                 yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=[*batch.schema.names, column])
 
     return rows.mapInArrow(run, rows.select("*", F.lit(b"").alias(column)).schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -155,6 +156,18 @@ def test_long_pretokens_match_the_public_encoder(ranks_path):
     assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == [public.encode_ordinary(text) for text in texts]
 
 
+def test_encoding_new_words_takes_bounded_memory(ranks_path):
+    encoder, dice = byte_bpe.Encoder(byte_bpe.read_ranks(ranks_path)), random.Random(7)
+    texts = [" ".join("".join(dice.choices("abcdefghij", k=9)) for _ in range(500)) for _ in range(200)]  # made-up words, hardly any twice
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 75 * sum(map(len, texts))
+
+
 def made_up_languages(n: int, seed: int) -> tuple[list[str], list[str]]:
     """Texts in two made-up languages that share most syllables."""
     dice = random.Random(seed)
